@@ -13,6 +13,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from halfstar.functions import rating_bucket
 from halfstar.operators.order_stats import exact_quantiles
@@ -200,7 +201,7 @@ def student_t_two_sided(t: float, dof: float) -> float:
     return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _t_tail(t: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(
         [None if pd.isna(a) or pd.isna(d) else student_t_two_sided(float(a), float(d)) for a, d in zip(t, dof)],
