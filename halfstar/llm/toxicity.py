@@ -245,6 +245,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
         return ToxicityModel({}, toxic, clean)
     model = ToxicityModel(counts, toxic, clean)
 
+    numbers = pa.list_(pa.float64())
+    left_out_schema = pa.schema([("toxic", pa.int32()), ("n_words", pa.int64()), ("scores", numbers), ("hits", numbers)])
+
     def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache: tuple[dict, dict] = {}, {}
         for batch in batches:
@@ -255,11 +258,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
                 for w in {*words} - known.keys():
                     known[w] = model.weigh(w, own)
                 hits = [(i, known[w]) for i, w in enumerate(words) if known[w]]
-                rows.append((own, len(words), [s for _, _, s in best_passages(hits)], [] if own else [w for _, w in hits]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.float64(), pa.list_(pa.float64())))],
-                ["toxic", "n_words", "total", "hits"],
-            ) if rows else pa.RecordBatch.from_pylist([], pa.schema([("toxic", pa.int32()), ("n_words", pa.int64()), ("total", pa.float64()), ("hits", pa.list_(pa.float64()))]))
+                scores = [s for _, _, s in best_passages(hits)]
+                rows.append({"toxic": own, "n_words": len(words), "scores": scores, "hits": [] if own else [w for _, w in hits]})
+            yield pa.RecordBatch.from_pylist(rows, left_out_schema)
 
     scored, weights = [], Counter()
     for row in sample.mapInArrow(left_out, "toxic int, n_words long, scores array<double>, hits array<double>").collect():
