@@ -26,7 +26,7 @@ TEMPER = 0.7
 #: Sources that can be told apart at most; more are refused.
 MOST_SOURCES = 2_000
 #: Rows of a source that one task puts in order.
-RUN = 20_000
+RUN = 2_000
 
 
 def whole_parts(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
