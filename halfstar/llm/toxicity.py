@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -297,6 +298,20 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``documents`` without those whose score is 0.5 or more; columns stay, and null and empty texts."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        evidence = _Evidence(shared.value)
+        for texts in batches:
+            found = (read_passages(text, evidence) for text in texts)
+            yield pd.Series([shared.value.score(n, [s for _, _, s in passages]) < 0.5 for n, passages in found], dtype=bool)
+
+    return documents.where(clean(F.col("text").cast("string")))
+
+
 def _held_out(doc_id: str = "doc_id") -> F.Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
