@@ -208,7 +208,7 @@ def find_near_duplicates(documents: DataFrame, size: int = SHINGLE, similar: int
 def drop_near_duplicates(documents: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
     """One document of each near-duplicate component, with all columns; rows that repeat it go too."""
     copies = find_near_duplicates(documents, size, similar).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
-    kept = documents.join(copies, F.col("doc_id").cast("long") == F.col("copy_id"), "left_anti")
+    kept = documents.join(copies, documents["doc_id"].cast("long") == copies["copy_id"], "left_anti")
     return kept.dropDuplicates(["doc_id", "text"])
 
 

@@ -215,9 +215,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     share = max_labelled / max(known.count(), 1)
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = documents.join(F.broadcast(known), documents["doc_id"] == known["labelled_id"]).select(
-        F.col("text").alias("text"), "is_toxic"
-    )
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
+    sample = texts.join(F.broadcast(known), F.col("doc_id") == F.col("labelled_id")).select("text", "is_toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, sums = [0, 0], (Counter(), Counter())
@@ -293,7 +292,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 ["doc_id", "score", "passages"],
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).mapInArrow(
         score, "doc_id long, score double, passages array<struct<first_word:int,last_word:int,score:double>>"
     )
 
