@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 #: Bytes of a string that is removed where it comes again, and of the first prefix.
 LENGTH, PREFIX = 50, 16
 #: Bytes of text whose marked positions meet in one group of ranks.
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 16 << 20
 #: Bytes of text that a task works on at once.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 _TIMES = 0x9E3779B97F4A7C15
 _UNDO = pow(_TIMES, -1, 2**64)
@@ -104,6 +104,14 @@ def join(values: list, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(values), kind)
 
 
+def weighed(columns: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Sum of the columns (one to a row) times their factors, without a 64-bit copy of them all."""
+    total = np.zeros(columns.shape[1], U64)
+    for column, factor in zip(columns, factors):
+        total += column.astype(U64) * factor
+    return total
+
+
 def shared_positions(texts: DataFrame, groups: int, length: int, prefix: int) -> DataFrame:
     """``doc`` and ``a`` (positions as bytes): marked positions whose prefix another document has.
 
@@ -173,13 +181,13 @@ def covered(surroundings: np.ndarray, docs: np.ndarray, left: np.ndarray, right:
     numbered by their start; a row without one has a last before its first.
     """
     reach = length - prefix
-    data = surroundings.astype(U64) + U64(1)
-    value = (data[:, :length] * powers(_TIMES, length)[::-1]).sum(1, dtype=U64)
+    columns = np.ascontiguousarray(surroundings.T)
+    value = weighed(columns[:length], powers(_TIMES, length)[::-1])
     top = powers(_TIMES, length)[-1]
     first, last = np.full(len(docs), reach + 1), np.full(len(docs), -1)
     for start in range(reach + 1):
         if start:
-            value = (value - data[:, start - 1] * top) * U64(_TIMES) + data[:, start + length - 1]
+            value = (value - columns[start - 1].astype(U64) * top) * U64(_TIMES) + columns[start + length - 1]
         usable = np.flatnonzero((start >= reach - left) & (start + length <= reach + right))
         if not len(usable):
             continue
@@ -210,7 +218,8 @@ def repeated_spans(positions: DataFrame, groups: int, length: int, prefix: int)
                 parts.append((np.full(len(at), doc), at, np.minimum(at, reach), np.minimum(len(data) - at, length), padded[at[:, None] + around]))
             docs, at, left, right, bytes_around = (np.concatenate([part[i] for part in parts]) for i in range(5))
             # Surroundings that a smaller document of this chunk has are settled as a whole.
-            key = (bytes_around.astype(U64) * powers(_UNDO, reach + length)).sum(1, dtype=U64)
+            columns = np.ascontiguousarray(bytes_around.T)
+            key = weighed(columns, powers(_UNDO, reach + length))
             key = mixed(key + left.astype(U64) * U64(length + 1) + right.astype(U64))
             order = np.argsort(key, kind="stable")
             first = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]) != 0)
@@ -218,14 +227,16 @@ def repeated_spans(positions: DataFrame, groups: int, length: int, prefix: int)
             least[order] = np.repeat(np.minimum.reduceat(docs[order], first), np.diff(first, append=len(order)))
             known = least < docs
             known &= left + right >= length
-            prefixes = bytes_around[:, reach : reach + prefix].astype(U64)
-            group = np.where(known, U64(turn % groups), mixed((prefixes * powers(_TIMES, prefix)).sum(1, dtype=U64)) % U64(groups))
+            rank = mixed(weighed(columns[reach : reach + prefix], powers(_TIMES, prefix)))
+            group = np.where(known, U64(turn % groups), rank % U64(groups))
             made = []
             for settled in (True, False):
                 for g in np.unique(group[known == settled]):
                     part = np.flatnonzero((known == settled) & (group == g))
-                    columns = docs[part], at[part].astype(np.uint32), left[part].astype(np.uint8), right[part].astype(np.uint8)
-                    made.append((int(g), settled, *(c.tobytes() for c in columns), b"" if settled else bytes_around[part].tobytes()))
+                    values = docs[part], at[part].astype(np.uint32), left[part].astype(np.uint8), right[part].astype(np.uint8)
+                    # Texts pack to half their size here, which the shuffle's quick compression doesn't reach.
+                    packed = b"" if settled else pa.compress(bytes_around[part].tobytes(), "zstd", asbytes=True)
+                    made.append((int(g), settled, *(v.tobytes() for v in values), packed))
             kinds = (pa.int64(), pa.bool_(), *[pa.binary()] * 5)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*made), kinds)], names)
 
@@ -237,7 +248,9 @@ def repeated_spans(positions: DataFrame, groups: int, length: int, prefix: int)
             if known:
                 found.append((docs, at - left, at + right))
                 continue
-            first, last = covered(join(part.around, np.uint8).reshape(-1, reach + length), docs, left, right, length, prefix)
+            sizes = [len(d) // 8 * (reach + length) for d in part.docs]
+            packed = [pa.decompress(a, n, "zstd", asbytes=True) for a, n in zip(part.around, sizes)]
+            first, last = covered(join(packed, np.uint8).reshape(-1, reach + length), docs, left, right, length, prefix)
             some = last >= 0
             found.append((docs[some], (at - reach + first)[some], (at - reach + last + length)[some]))
         return by_document(*(np.concatenate([part[i] for part in found]) for i in range(3)))
