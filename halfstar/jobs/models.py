@@ -14,7 +14,7 @@ from halfstar.jobs.context import study
 from halfstar.jobs.prepare import FEATURE_CTES, TUNING_SAMPLE_CTE, TUNING_SPLIT_CTE
 from halfstar.operators import evaluate, factors
 from halfstar.operators.effects import STAGES
-from halfstar.operators.joint import fit_joint_effects
+from halfstar.operators.joint import MODEL_SCHEMA, fit_joint_effects
 from halfstar.plans.study import MODEL_NAMES
 
 EFFECT_KEYS = [key for _, key in STAGES]
@@ -189,54 +189,52 @@ def mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per movie after the global mean."""
-    return study(spark, data_dir).model.effect_table(0, 0.0)
+    return study(spark, data_dir).fitted(0.0, 1).effect_table(0, 0.0)
 
 
 def user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per user after the mean and the movie effect."""
-    return study(spark, data_dir).model.effect_table(1, 0.0)
+    return study(spark, data_dir).fitted(0.0, 2).effect_table(1, 0.0)
 
 
 def month_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per rating month after the mean, movie and user effects."""
-    return study(spark, data_dir).model.effect_table(2, 0.0)
+    return study(spark, data_dir).fitted(0.0, 3).effect_table(2, 0.0)
 
 
 def weekday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per rating weekday after the earlier stages."""
-    return study(spark, data_dir).model.effect_table(3, 0.0)
+    return study(spark, data_dir).fitted(0.0, 4).effect_table(3, 0.0)
 
 
 def release_year_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per release year after the earlier stages."""
-    return study(spark, data_dir).model.effect_table(4, 0.0)
+    return study(spark, data_dir).fitted(0.0, 5).effect_table(4, 0.0)
 
 
 def years_lapsed_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per age of the movie when rated, after the earlier stages."""
-    return study(spark, data_dir).model.effect_table(5, 0.0)
+    return study(spark, data_dir).fitted(0.0, 6).effect_table(5, 0.0)
 
 
 def genre_score_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per rounded genre score after the earlier stages."""
-    return study(spark, data_dir).model.effect_table(6, 0.0)
+    return study(spark, data_dir).fitted(0.0, 7).effect_table(6, 0.0)
 
 
 def regularized_effects(spark: SparkSession, data_dir: str, lam: float | None = None) -> DataFrame:
     """All seven stages at one shared penalty (default: the tuned one), stacked."""
     s = study(spark, data_dir)
     lam = s.best_lam if lam is None else float(lam)
-    if lam in s.model.lambdas:
-        return s.model.stacked(lam)
-    from halfstar.operators.effects import fit_effects
-
-    return fit_effects(s.training(), [lam], mu=s.mu).stacked(lam)
+    if lam is None:  # no penalty could be scored
+        return spark.createDataFrame([], MODEL_SCHEMA)
+    return s.fitted(lam).stacked(lam)
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows scored by the full seven-stage model at penalty 0."""
     s = study(spark, data_dir)
-    return s.model.predict(s.validation(), 0.0).select("user_id", "movie_id", "rating", "pred")
+    return s.plain.predict(s.validation(), 0.0).select("user_id", "movie_id", "rating", "pred")
 
 
 def additive_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,9 +255,7 @@ def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model refitted on all training rows at the best penalty, scored on validation."""
-    s = study(spark, data_dir)
-    s.tuned_tables()
-    return s.effects_report().where(F.col("step") == 9).select("lam", "rmse", "n", "n_scored")
+    return study(spark, data_dir).effects_report().where(F.col("step") == 9).select("lam", "rmse", "n", "n_scored")
 
 
 def effects_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,17 +265,16 @@ def effects_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = study(spark, data_dir)
     s.sweep()
-    s.tuned_tables()
+    s.tuned
     return s.effects_report()
 
 
 def joint_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven effects fitted jointly by penalized least squares at the tuned penalty."""
     s = study(spark, data_dir)
-    lam = s.best_lam
-    return fit_joint_effects(
-        s.training(), lam, s.mu, start=s.model, materialize=s._materializer(f"joint_{lam:g}_")
-    )
+    if s.best_lam is None:  # no penalty could be scored
+        return spark.createDataFrame([], MODEL_SCHEMA)
+    return s.store.table("joint_effects", lambda: fit_joint_effects(s.training(), s.best_lam, s.mu))
 
 
 def factorize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,5 +318,5 @@ def rating_study(spark: SparkSession, data_dir: str) -> DataFrame:
     s.genre_stats()
     s.exploded()
     s.sweep()
-    s.tuned_tables()
+    s.tuned
     return s.leaderboard()

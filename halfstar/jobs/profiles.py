@@ -341,8 +341,9 @@ def user_id_shares_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _effect_trend(spark, data_dir, stage: int, log10: bool = False, small: int | None = None) -> DataFrame:
     s = study(spark, data_dir)
-    key = s.model.stages[stage][1]
-    table = s.model.effect_table(stage, 0.0)
+    model = s.fitted(0.0, stage + 1)
+    key = model.stages[stage][1]
+    table = model.effect_table(stage, 0.0)
     if small is None:
         return trend.local_trend(table, key, "effect")
     return trend.effect_trend(table, key, "effect", log10=log10, small=small)

@@ -32,6 +32,9 @@ STAGES = (
     ("genre_score", "genre_score"),
 )
 
+# Keys with few values, however many ratings there are.
+FEW_VALUED = frozenset({"rating_month", "rating_weekday", "release_year", "years_lapsed", "genre_score"})
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 Materialize = Callable[[str, DataFrame], DataFrame]
@@ -162,37 +165,43 @@ def fit_effects(
 ) -> EffectsModel:
     """Fits the sequential additive model for every penalty in ``lambdas`` at once.
 
-    ``materialize(name, df)`` writes and re-reads a table; names are
-    ``effects_<stage>`` for effect tables and ``residuals_<stage>`` for the residual table
-    after a shuffled join.
+    A stage only needs the count and the residual sum of the rows of each key, and taking an
+    effect away lowers a row's residual by the same for all rows of the key. So once only
+    calendar-like keys are left, the rows are added up by those keys and the last stages run on
+    that small table, with the same result.
+
+    ``materialize(name, df)`` writes and re-reads a table; names are ``effects_<stage>`` for
+    effect tables and ``residuals_<stage>`` for the residuals where they are written.
     """
     lambdas = [float(x) for x in lambdas]
     mu = global_mean(train, label) if mu is None else mu
     keys = [k for _, k in stages]
+    resids = [resid_col(lam) for lam in lambdas]
     state = train.select(
-        *dict.fromkeys(keys), *[(F.col(label) - F.lit(mu)).alias(resid_col(lam)) for lam in lambdas]
+        *dict.fromkeys(keys), F.lit(1).cast("bigint").alias("n"), *[(F.col(label) - F.lit(mu)).alias(r) for r in resids]
     )
+    added_up = False
     model = EffectsModel(mu, lambdas, list(stages), [], broadcast_bytes)
     for i, (name, key) in enumerate(stages):
-        sums = state.groupBy(key).agg(
-            F.count(F.lit(1)).alias("n"), *[F.sum(resid_col(lam)).alias(f"s{j}") for j, lam in enumerate(lambdas)]
-        )
+        sums = state.groupBy(key).agg(F.sum("n").alias("n"), *[F.sum(r).alias(r) for r in resids])
         table = sums.select(
-            key,
-            "n",
-            *[(F.col(f"s{j}") / (F.col("n") + F.lit(lam))).alias(effect_col(lam)) for j, lam in enumerate(lambdas)],
+            key, "n", *[(F.col(resid_col(lam)) / (F.col("n") + F.lit(lam))).alias(effect_col(lam)) for lam in lambdas]
         )
         table = materialize(f"effects_{name}", table)
         model.tables.append(table)
-        if i == len(stages) - 1:
+        rest = [k for k in keys[i + 1 :] if k != key]
+        if not rest:
             break
-        joined, small = attach_effects(
-            state, table, key, [effect_col(lam) for lam in lambdas], broadcast_bytes
-        )
+        effects = table.select(key, *[effect_col(lam) for lam in lambdas])
+        joined, small = attach_effects(state, effects, key, effects.columns[1:], broadcast_bytes)
         state = joined.select(
-            *[c for c in state.columns if not c.startswith("resid_")],
-            *[(F.col(resid_col(lam)) - F.col(effect_col(lam))).alias(resid_col(lam)) for lam in lambdas],
+            *dict.fromkeys(rest),
+            "n",
+            *[(F.col(resid_col(lam)) - F.col("n") * F.col(effect_col(lam))).alias(resid_col(lam)) for lam in lambdas],
         )
-        if not small:
+        if not added_up and FEW_VALUED.issuperset(rest):
+            state = state.groupBy(*dict.fromkeys(rest)).agg(F.sum("n").alias("n"), *[F.sum(r).alias(r) for r in resids])
+            state, added_up = materialize(f"residuals_{name}", state), True
+        elif not small:
             state = materialize(f"residuals_{name}", state)
     return model

@@ -16,7 +16,7 @@ resumes from the last committed stage.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,7 @@ from halfstar.sources.tables import read_movies, read_ratings, table_path
 VALIDATION_P, VALIDATION_SEED = 0.1, 1
 TUNING_P, TUNING_SEED = 0.2, 2
 SWEEP_LAMBDAS = [float(x) for x in range(1, 11)]
-FIT_LAMBDAS = [0.0, *SWEEP_LAMBDAS]
-FACTOR_RANK, FACTOR_PASSES, FACTOR_REG, FACTOR_SEED = 10, 20, 0.5, 1
+FACTOR_RANK, FACTOR_PASSES, FACTOR_REG, FACTOR_SEED = 10, 20, 0.2, 1
 
 SPLIT_COLUMNS = ["split", *features.FEATURE_COLUMNS]
 MODEL_NAMES = ["mean"] + [name for name, _ in effects.STAGES]
@@ -131,13 +130,25 @@ class Study:
         ).first()
         return row.mu
 
-    @cached_property
-    def model(self) -> effects.EffectsModel:
-        """Seven stages fitted on all training rows for lambda 0 and 1 to 10 at once."""
+    def fitted(self, lam: float, upto: int | None = None) -> effects.EffectsModel:
+        """The first ``upto`` stages (default: all) fitted on all training rows with one penalty.
+
+        Effect tables are written, so a longer fit takes up those of a shorter one.
+        """
         return effects.fit_effects(
-            self.training(), FIT_LAMBDAS, materialize=self._materializer("fit_"), mu=self.mu
+            self.training(), [lam], effects.STAGES[:upto], self._materializer(f"fit_{lam:g}_"), mu=self.mu
         )
 
+    @cached_property
+    def plain(self) -> effects.EffectsModel:
+        """All seven stages without a penalty."""
+        return self.fitted(0.0)
+
+    @cached_property
+    def tuned(self) -> effects.EffectsModel | None:
+        """All seven stages with the best penalty; None if no penalty could be scored."""
+        return None if self.best_lam is None else self.fitted(self.best_lam)
+
     def tuning(self) -> DataFrame:
         """Training feature rows split into ``tuning_fit`` and ``tuning_test``; cold rows dropped."""
 
@@ -189,42 +200,30 @@ class Study:
         row = self.best().first()
         return None if row is None else float(row.lam)
 
-    def tuned_tables(self) -> list[DataFrame]:
-        """The seven effect tables at the best penalty, each written as its own stage."""
-        lam = self.best_lam
-        return [
-            self.store.table(f"tuned_effects_{name}", lambda i=i: self.model.effect_table(i, lam))
-            for i, (name, _) in enumerate(effects.STAGES)
-        ]
-
     def effects_report(self) -> DataFrame:
-        """Nine models scored on validation: mean, six-plus-one stage prefixes and tuned."""
+        """Nine models scored on validation: the mean, seven stage prefixes and the tuned one."""
 
         def build():
-            lam = self.best_lam
-            lams = [0.0] if lam is None else [0.0, lam]
-            scored = self.model.with_effects(self.validation(), lams)
             n_stages = len(effects.STAGES)
-            cols = {f"p{k}": self.model.prediction(0.0, k) for k in range(n_stages + 1)}
-            if lam is not None:
-                cols[f"p{n_stages + 1}"] = self.model.prediction(lam, n_stages)
-            preds = scored.select("rating", *[c.alias(name) for name, c in cols.items()])
-            res = evaluate.rmse_columns(preds, list(cols))
-            step = (F.regexp_extract("pred_col", r"p(\d+)", 1).cast("int") + 1).cast("int")
+            models = [(0.0, self.plain, range(n_stages + 1))]
+            if self.tuned is not None:
+                models.append((self.best_lam, self.tuned, [n_stages]))
+            parts = []
+            for lam, model, prefixes in models:
+                first = 1 if model is self.plain else n_stages + 2
+                cols = {f"p{first + i}": model.prediction(lam, k) for i, k in enumerate(prefixes)}
+                scored = model.with_effects(self.validation(), [lam])
+                preds = scored.select("rating", *[c.alias(name) for name, c in cols.items()])
+                parts.append(evaluate.rmse_columns(preds, list(cols)).withColumn("lam", F.lit(lam)))
+            step = F.regexp_extract("pred_col", r"p(\d+)", 1).cast("int")
             names = F.array(*[F.lit(n) for n in [*MODEL_NAMES, "regularized"]])
-            lam_col = F.when(step == n_stages + 2, F.lit(lam)).otherwise(F.lit(0.0)).cast("double")
-            out = res.select(
-                step.alias("step"), F.element_at(names, step).alias("model"),
-                lam_col.alias("lam"), "rmse", "n", "n_scored",
+            if self.tuned is None:  # nothing was scored with a penalty
+                none = F.lit(None).cast("double")
+                unscored = self.validation().agg(F.count("*").alias("n"))
+                parts.append(unscored.select(F.lit(f"p{n_stages + 2}").alias("pred_col"), none.alias("rmse"), "n", F.lit(0).cast("bigint").alias("n_scored"), none.alias("lam")))
+            return reduce(DataFrame.unionByName, parts).select(
+                step.alias("step"), F.element_at(names, step).alias("model"), "lam", "rmse", "n", "n_scored"
             )
-            if lam is None:
-                out = out.unionByName(
-                    self.spark.createDataFrame(
-                        [(n_stages + 2, "regularized", None, None, 0, 0)],
-                        "step int, model string, lam double, rmse double, n bigint, n_scored bigint",
-                    )
-                )
-            return out
 
         return self.store.table("effects_report", build)
 

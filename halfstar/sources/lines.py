@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 BOM = "﻿"
 # Blank characters stripped from both ends of a rating line: space, tab, CR and LF.
 LINE_BLANKS = " \t\r\n"
-ID_PATTERN = "^[0-9]{1,18}$"
+# Both patterns end with \z, since "$" would let a line break follow.
+ID_PATTERN = r"\A[0-9]{1,18}\z"
 # Ratings in [0.5, 5] on the half-star scale, as digits with an optional decimal part:
 # 1 to 4 with a fraction of zeros or a five then zeros, 0.5, or 5 with zeros.
-HALF_STAR_PATTERN = r"^(0*[1-4](\.(0+|50*))?|0*0\.50*|0*5(\.0+)?)$"
-RATING_TEXT_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+HALF_STAR_PATTERN = r"\A(0*[1-4](\.(0+|50*))?|0*0\.50*|0*5(\.0+)?)\z"
 
 # Reasons, in the order they are checked.
 REASONS = ("blank", "header", "field_count", "bad_id", "bad_time", "bad_rating")
@@ -56,10 +56,10 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "line",
-        F.when(good, u.cast("bigint")).alias("user_id"),
-        F.when(good, m.cast("bigint")).alias("movie_id"),
-        F.when(good, r.cast("double")).alias("rating"),
-        F.when(good, t.cast("bigint")).alias("ts"),
+        F.when(good, u.try_cast("bigint")).alias("user_id"),
+        F.when(good, m.try_cast("bigint")).alias("movie_id"),
+        F.when(good, r.try_cast("double")).alias("rating"),
+        F.when(good, t.try_cast("bigint")).alias("ts"),
         reason.alias("reason"),
     )
 
@@ -89,7 +89,7 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         "file_name",
         "line_no",
-        F.when(raw_id.rlike(ID_PATTERN), raw_id.cast("bigint")).alias("movie_id"),
+        F.when(raw_id.rlike(ID_PATTERN), raw_id.try_cast("bigint")).alias("movie_id"),
         F.coalesce(F.get(fields, 1), F.lit("")).alias("title"),
         F.coalesce(F.get(fields, 2), F.lit("")).alias("genres"),
     )

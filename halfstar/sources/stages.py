@@ -23,25 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared checkpoint folder of the session; sets one only where none is configured.
+    """Shared checkpoint folder as it was configured; sets one only where there is none.
 
-    ``spark.checkpoint.dir`` is read from the session. A local session without one (as in
-    tests) gets a fresh temporary folder; a cluster session without one is an error, since a
-    machine-local folder would not survive the loss of an executor.
+    Spark puts the checkpoints of every session into a new folder within the configured one.
+    Stages lie beside those folders, so that a later session finds them. A local session
+    without a setting (as in tests) gets a fresh temporary folder; a cluster session without
+    one is an error, since a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        if not sc.master.startswith("local"):
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-        configured = tempfile.mkdtemp(prefix="halfstar-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir().rstrip("/")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="halfstar-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
 
 
 def _fs(spark: SparkSession, path: str):
