@@ -43,7 +43,7 @@ class WordHashes(dict):
     """Word -> 64-bit hash, kept for the words that a task met lately."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 300_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

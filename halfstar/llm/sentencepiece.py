@@ -126,7 +126,7 @@ class _Encoded(dict):
         self.pieces = pieces
 
     def __missing__(self, unit: str) -> bytes:
-        if len(self) > 400_000:
+        if len(self) > 300_000:
             self.clear()
         value = np.array(self.pieces.encode_unit(unit), np.int32).tobytes()
         if len(unit) <= 2 * SHORT:

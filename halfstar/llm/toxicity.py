@@ -140,7 +140,7 @@ class _Evidence(dict):
         self.model = model
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 500_000:
+        if len(self) > 300_000:
             self.clear()
         self[word] = value = self.model.weigh(word)
         return value
