@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.common import settled
+
 #: Bytes of a string that is removed where it comes again, and of the first prefix.
 LENGTH, PREFIX = 50, 16
 #: Bytes of text whose marked positions meet in one group of ranks.
@@ -88,18 +90,6 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield rows
 
 
-def by_document(docs: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
-    """A row per document with its values of each column as bytes of 32-bit numbers."""
-    order = np.argsort(docs, kind="stable")
-    found, first = np.unique(docs[order], return_index=True)
-    ends = [*first[1:], len(docs)]
-    rows = {"doc": found.astype(np.int64)}
-    for name, column in zip("ab", columns):
-        values = column[order].astype(np.uint32)
-        rows[name] = [values[i:j].tobytes() for i, j in zip(first, ends)]
-    return pd.DataFrame(rows)
-
-
 def join(values: list, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(values), kind)
 
@@ -113,9 +103,9 @@ def weighed(columns: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def shared_positions(texts: DataFrame, groups: int, length: int, prefix: int) -> DataFrame:
-    """``doc`` and ``a`` (positions as bytes): marked positions whose prefix another document has.
+    """``doc`` and ``place``: marked positions whose prefix another document has; some come twice.
 
-    ``texts``: doc and data. Several rows may come for a document, and positions may repeat.
+    ``texts``: doc and data.
     """
     names = ["group", "known", "docs", "counts", "low", "high", "ranks"]
 
@@ -167,10 +157,10 @@ def shared_positions(texts: DataFrame, groups: int, length: int, prefix: int) ->
                 chosen = order[np.repeat(shared, np.diff(first, append=len(order)))]
                 docs, at = docs[chosen], at[chosen]
             found.append((docs, at))
-        return by_document(*(np.concatenate([pair[i] for pair in found]) for i in (0, 1)))
+        return pd.DataFrame({name: np.concatenate([pair[i] for pair in found]) for i, name in enumerate(("doc", "place"))})
 
     ranked = texts.mapInArrow(rank, "group long, known boolean, docs binary, counts binary, low binary, high binary, ranks binary")
-    return ranked.groupBy("group").applyInPandas(meet, "doc long, a binary")
+    return ranked.groupBy("group").applyInPandas(meet, "doc long, place int")
 
 
 def covered(surroundings: np.ndarray, docs: np.ndarray, left: np.ndarray, right: np.ndarray, length: int, prefix: int) -> tuple:
@@ -201,9 +191,9 @@ def covered(surroundings: np.ndarray, docs: np.ndarray, left: np.ndarray, right:
 
 
 def repeated_spans(positions: DataFrame, groups: int, length: int, prefix: int) -> DataFrame:
-    """``doc``, ``a`` and ``b`` (first byte and end of spans, as bytes) that a smaller document has.
+    """``doc``, ``first`` and ``end``: spans of bytes whose strings a smaller document has.
 
-    ``positions``: doc, data and places, the lists from ``shared_positions``.
+    ``positions``: doc, data and places, a list of those from ``shared_positions``.
     """
     reach = length - prefix
     names = ["group", "known", "docs", "places", "left", "right", "around"]
@@ -213,7 +203,8 @@ def repeated_spans(positions: DataFrame, groups: int, length: int, prefix: int)
         for turn, rows in enumerate(chunks(batches)):
             parts = []
             for doc, data, places in rows:
-                at = np.unique(join(places, np.uint32)).astype(np.int64)
+                at = np.unique(np.array(places, np.int64))
+                at = at[at <= len(data) - prefix]  # some may be of another text with this id
                 padded = np.frombuffer(bytes(reach) + data + bytes(length), np.uint8)
                 parts.append((np.full(len(at), doc), at, np.minimum(at, reach), np.minimum(len(data) - at, length), padded[at[:, None] + around]))
             docs, at, left, right, bytes_around = (np.concatenate([part[i] for part in parts]) for i in range(5))
@@ -253,19 +244,19 @@ def repeated_spans(positions: DataFrame, groups: int, length: int, prefix: int)
             first, last = covered(join(packed, np.uint8).reshape(-1, reach + length), docs, left, right, length, prefix)
             some = last >= 0
             found.append((docs[some], (at - reach + first)[some], (at - reach + last + length)[some]))
-        return by_document(*(np.concatenate([part[i] for part in found]) for i in range(3)))
+        return pd.DataFrame({name: np.concatenate([part[i] for part in found]) for i, name in enumerate(("doc", "first", "end"))})
 
     dealt = positions.mapInArrow(cut, "group long, known boolean, docs binary, places binary, left binary, right binary, around binary")
-    return dealt.groupBy("group").applyInPandas(meet, "doc long, a binary, b binary")
+    return dealt.groupBy("group").applyInPandas(meet, "doc long, first int, end int")
 
 
-def cut_out(data: bytes, starts: list[bytes], ends: list[bytes]) -> tuple[bytes, int, int]:
+def cut_out(data: bytes, starts: list[int], ends: list[int]) -> tuple[bytes, int, int]:
     """The bytes outside all spans, how many were removed, and in how many runs."""
     if not starts:
         return data, 0, 0
     steps = np.zeros(len(data) + 1, np.int64)
-    np.add.at(steps, join(starts, np.uint32), 1)
-    np.add.at(steps, join(ends, np.uint32), -1)
+    np.add.at(steps, np.minimum(starts, len(data)), 1)
+    np.add.at(steps, np.minimum(ends, len(data)), -1)
     gone = np.cumsum(steps[:-1]) > 0
     runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
     return np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum()), runs
@@ -276,7 +267,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, prefix: int = PRE
 
     Every byte goes that lies in a string of ``length`` bytes which also starts in a document of
     smaller doc_id, judged on the texts as they came. Null texts are empty. Rows with one id
-    never remove each other's bytes; rows with a null id lose nothing and remove nothing.
+    never remove each other's bytes; if their texts differ, each loses the places of them all.
+    Rows with a null id lose nothing and remove nothing.
     """
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("data")
@@ -284,11 +276,20 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, prefix: int = PRE
     size = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     groups = size // GROUP_BYTES + 1
     named = texts.where("doc is not null")
-    shared = shared_positions(named, groups, length, prefix)
-    places = shared.groupBy("doc").agg(F.collect_list("a").alias("places"))
-    # The texts are dealt by document once; both joins read the same exchange and build on the other side.
-    found = repeated_spans(named.join(places.hint("shuffle_hash"), "doc").select("doc", "data", "places"), groups, length, prefix)
-    spans = found.groupBy("doc").agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
+    # A copy of a whole earlier text goes as a whole, and has no string that the first one lacks.
+    digests = named.select("doc", F.md5("data").alias("digest"), F.length("data").alias("size"))
+    earliest = digests.groupBy("digest", "size").agg(F.min("doc").alias("first_doc"))
+    one_text = (F.min("digest") == F.max("digest")).alias("one_text")  # an id may stand for several
+    copies = settled(
+        digests.join(earliest, ["digest", "size"]).groupBy("doc").agg(one_text, F.min("first_doc").alias("first_doc"), F.max("size").alias("size"))
+        .where(f"one_text and doc > first_doc and size >= {length}").select("doc", "size")
+    )
+    # The texts are dealt by document once; all joins read the same exchange and build on the other side.
+    originals = named.join(copies.select("doc").hint("shuffle_hash"), "doc", "left_anti")
+    places = shared_positions(originals, groups, length, prefix).groupBy("doc").agg(F.collect_list("place").alias("places"))
+    found = repeated_spans(originals.join(places.hint("shuffle_hash"), "doc").select("doc", "data", "places"), groups, length, prefix)
+    whole = copies.select("doc", F.lit(0).alias("first"), F.col("size").alias("end"))
+    spans = found.union(whole).groupBy("doc").agg(F.collect_list("first").alias("a"), F.collect_list("end").alias("b"))
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,7 +302,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, prefix: int = PRE
 
     out = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     cut = named.join(spans.hint("shuffle_hash"), "doc", "left").select("doc", "data", "a", "b")
-    unnamed = texts.where("doc is null").select("doc", "data", *(F.lit(None).cast("array<binary>").alias(c) for c in "ab"))
+    unnamed = texts.where("doc is null").select("doc", "data", *(F.lit(None).cast("array<int>").alias(c) for c in "ab"))
     return cut.mapInArrow(remove, out).union(unnamed.mapInArrow(remove, out))
 
 
