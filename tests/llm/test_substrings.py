@@ -47,7 +47,7 @@ def test_texts_of_one_id_lose_each_others_places(spark):
     long, other = "one sentence of more than fifty bytes that stands here twice", "and another one that is nowhere else in these few rows at all"
     df = spark.createDataFrame([(1, long), (2, long), (2, other), (2, "short"), (3, long)], "doc_id long, text string")
     found = sorted((r["doc_id"], r["n_bytes"], r["n_removed"]) for r in substrings.remove_repeats(df).collect())
-    assert found == [(1, 60, 0), (2, 5, 5), (2, 60, 60), (2, 65, 60), (3, 60, 60)]
+    assert found == [(1, 60, 0), (2, 5, 5), (2, 60, 60), (2, 61, 60), (3, 60, 60)]
 
 
 def test_every_string_holds_a_marked_position():
