@@ -1,25 +1,32 @@
-"""Matrix factorization with MLlib's alternating least squares.
+"""Matrix factorization by alternating least squares.
 
 A rating is modelled as ``mu + b_user + b_movie + p_user . q_movie``: the mean, one shrunken
-bias per user and per movie, and ten latent factors each. The biases are the first two
-stages of the additive model with a fixed penalty, and ALS learns the factors from the
-training ``(user, movie, rating)`` triples' residuals with an L2 penalty. Without the bias
-terms, factors alone fit this kind of sparse, heavy-tailed log worse than the mean does.
-
-ALS needs 32-bit ids; ids already in that range are cast, and larger ones are mapped to
-dense indices first. Predictions are computed from the stored factor tables with JVM-side
-array functions, so a model can be scored from its written tables without refitting.
+bias per user and per movie, and a few latent factors each. The biases are the first two
+stages of the additive model with a fixed penalty, and the factors are learned from what they
+leave. Without the bias terms, factors alone fit this kind of sparse, heavy-tailed log worse
+than the mean does.
+
+Ratings lie in blocks by user. In a pass every block solves its users' factors for the movie
+factors at hand and adds up what each movie's equations need; the sums of all blocks meet by
+movie, so the ratings of one movie never meet in one task. Predictions are computed from the
+factor tables with built-in array functions, so a written model can be scored without a fit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INT_MAX = 2**31 - 1
+from halfstar.operators.user_blocks import SLICES, Keys, add_slices, in_slices, unpack, user_blocks
+
+BIAS_PENALTY = 5.0
+#: Users whose equations are set up at once.
+USERS_AT_ONCE = 4_096
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -30,17 +37,6 @@ def norm(a: Column) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, v: acc + v * v))
 
 
-def _dense_index(ids: DataFrame, col: str) -> DataFrame:
-    """``(col, idx)`` with ``idx`` dense 0-based ints; ``zipWithIndex`` numbers partitions
-    in a distributed pass, so no single task sees all ids."""
-    distinct = ids.select(col).distinct()
-    indexed = distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return indexed.toDF(f"{col} bigint, idx int")
-
-
-BIAS_PENALTY = 5.0
-
-
 @dataclass
 class FactorModel:
     """Learned model: ``mu`` and ``users``/``items`` as ``(id, bias, factors array<double>)``."""
@@ -48,9 +44,6 @@ class FactorModel:
     mu: float
     users: DataFrame
     items: DataFrame
-    als: ALSModel | None
-    user_index: DataFrame | None = None
-    item_index: DataFrame | None = None
 
     def factor_rows(self) -> DataFrame:
         """``(kind, id, factors)`` with kind ``'user'`` or ``'movie'``."""
@@ -74,157 +67,136 @@ class FactorModel:
         )
 
 
+def solve_users(row, q: np.ndarray, reg: float) -> tuple[np.ndarray, ...]:
+    """``users``, their factors for the movie factors ``q``, and the ratings as (own, movie, y)."""
+    users, own, numbers, y = unpack(row)
+    order = np.argsort(own, kind="stable")
+    own, movie, y = own[order], numbers[0][order], y[order]
+    rank = q.shape[1]
+    p = np.zeros((len(users), rank))
+    for start in range(0, len(users), USERS_AT_ONCE):
+        stop = min(start + USERS_AT_ONCE, len(users))
+        rows = slice(*np.searchsorted(own, [start, stop]))
+        seen, of = q[movie[rows]], own[rows] - start
+        first = np.searchsorted(of, np.arange(stop - start))
+        count = np.bincount(of, minlength=stop - start)
+        sides = np.add.reduceat(seen * y[rows][:, None], first)
+        squares = np.stack([np.add.reduceat(seen * seen[:, [k]], first) for k in range(rank)], 1)
+        squares += (reg * count)[:, None, None] * np.eye(rank)
+        p[start:stop] = np.linalg.solve(squares, sides[:, :, None])[:, :, 0]
+    return users, p, own, movie, y
+
+
+def _movie_pass(blocks: DataFrame, q: np.ndarray, reg: float) -> np.ndarray:
+    """The movie factors that fit best, once the users' factors fit ``q``."""
+    n, rank = q.shape
+    shared = blocks.sparkSession.sparkContext.broadcast(q)
+    upper = np.triu_indices(rank)
+    width = len(upper[0]) + rank + 1  # squares, sides and the count of a movie
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((n, width))
+        for batch in batches:
+            for row in batch.itertuples():
+                _, p, own, movie, y = solve_users(row, shared.value, reg)
+                for i, (a, b) in enumerate(zip(*upper)):
+                    total[:, i] += np.bincount(movie, (p[:, a] * p[:, b])[own], n)
+                for k in range(rank):
+                    total[:, len(upper[0]) + k] += np.bincount(movie, p[own, k] * y, n)
+                total[:, -1] += np.bincount(movie, minlength=n)
+        yield in_slices(total.ravel(), 256 * width)
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        summed = add_slices(rows)
+        total = np.frombuffer(summed.sums.iloc[0], np.float64).reshape(-1, width)
+        squares = np.zeros((len(total), rank, rank))
+        squares[:, upper[0], upper[1]] = squares[:, upper[1], upper[0]] = total[:, : len(upper[0])]
+        squares += np.maximum(reg * total[:, -1], 1e-9)[:, None, None] * np.eye(rank)
+        solved = np.linalg.solve(squares, total[:, len(upper[0]) : -1, None])[:, :, 0]
+        return pd.DataFrame({"slice": summed["slice"] // width, "sums": [solved.tobytes()]})
+
+    new = np.zeros_like(q)
+    for row in blocks.mapInPandas(run, SLICES).groupBy("slice").applyInPandas(solve, SLICES).collect():
+        part = np.frombuffer(row["sums"], np.float64).reshape(-1, rank)
+        new[row["slice"] : row["slice"] + len(part)] = part
+    shared.destroy()
+    return new
+
+
 def fit_factors(
     train: DataFrame,
     rank: int = 10,
     passes: int = 20,
-    reg: float = 0.5,
+    reg: float = 0.1,
     seed: int = 1,
     user: str = "user_id",
     item: str = "movie_id",
     label: str = "rating",
-    blocks: int | None = None,
     bias_penalty: float = BIAS_PENALTY,
-    materialize=lambda name, df: df.checkpoint(eager=True),
-) -> FactorModel:
-    """Fits biases and ALS factors on ``train``; tables are keyed by the original ids."""
-    mu = train.agg(F.avg(label)).first()[0]
-    item_bias = materialize(
-        "movie_bias",
-        train.groupBy(item).agg(
-            (F.sum(F.col(label) - F.lit(mu)) / (F.count(F.lit(1)) + F.lit(bias_penalty))).alias("bias")
-        ),
-    )
-    with_item = train.select(user, item, label).join(item_bias, item, "left")
-    user_bias = materialize(
-        "user_bias",
-        with_item.groupBy(user).agg(
-            (F.sum(F.col(label) - F.lit(mu) - F.col("bias")) / (F.count(F.lit(1)) + F.lit(bias_penalty))).alias("bias")
-        ),
-    )
-    residual = (
-        with_item.withColumnRenamed("bias", "__ib")
-        .join(user_bias.withColumnRenamed("bias", "__ub"), user, "left")
-        .select(user, item, (F.col(label) - F.lit(mu) - F.col("__ib") - F.col("__ub")).alias(label))
-    )
-    bounds = train.agg(
-        F.min(user).alias("umin"), F.max(user).alias("umax"),
-        F.min(item).alias("imin"), F.max(item).alias("imax"),
-    ).first()
-    triples = residual
-    uidx = iidx = None
-    if bounds.umin < 0 or bounds.umax > INT_MAX:
-        uidx = _dense_index(triples, user)
-        triples = triples.join(uidx, user).drop(user).withColumnRenamed("idx", user)
-    if bounds.imin < 0 or bounds.imax > INT_MAX:
-        iidx = _dense_index(triples, item)
-        triples = triples.join(iidx, item).drop(item).withColumnRenamed("idx", item)
-    triples = triples.select(
-        F.col(user).cast("int").alias("u"), F.col(item).cast("int").alias("i"), F.col(label).cast("float").alias("r")
-    )
-    n_blocks = blocks or max(1, triples.sparkSession.sparkContext.defaultParallelism)
-    als = ALS(
-        rank=rank,
-        maxIter=passes,
-        regParam=reg,
-        seed=seed,
-        userCol="u",
-        itemCol="i",
-        ratingCol="r",
-        coldStartStrategy="nan",
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        checkpointInterval=5,
-    )
-    model = als.fit(triples)
-    return from_als(model, mu, user_bias, item_bias, uidx, iidx, user, item)
-
-
-def from_als(
-    model: ALSModel, mu: float, user_bias: DataFrame, item_bias: DataFrame,
-    uidx=None, iidx=None, user="user_id", item="movie_id",
 ) -> FactorModel:
-    def table(factors: DataFrame, index: DataFrame | None, col: str, bias: DataFrame) -> DataFrame:
-        f = factors.select(
-            F.col("id").cast("bigint").alias("id"),
-            F.transform("features", lambda x: x.cast("double")).alias("factors"),
-        )
-        if index is not None:
-            f = f.join(index.select(F.col(col).alias("orig"), F.col("idx").cast("bigint").alias("id")), "id").select(
-                F.col("orig").alias("id"), "factors"
-            )
-        b = bias.select(F.col(col).alias("id"), "bias")
-        return f.join(b, "id", "left").select("id", F.coalesce("bias", F.lit(0.0)).alias("bias"), "factors")
+    """Fits biases and factors on ``train``; ``reg`` counts once for each rating of a user or movie.
 
+    The movie factors, one row to a movie, pass through the driver; users and ratings don't.
+    """
+    spark = train.sparkSession
+    mu = train.agg(F.avg(label)).first()[0]
+    residual = F.col(label) - F.lit(mu)
+    shrunken = lambda total: F.sum(total) / (F.count("*") + F.lit(bias_penalty))
+    item_bias = train.groupBy(item).agg(shrunken(residual).alias("item_bias")).checkpoint()
+    with_item = train.select(user, item, residual.alias("left")).join(item_bias, item)
+    user_bias = with_item.groupBy(user).agg(shrunken(F.col("left") - F.col("item_bias")).alias("user_bias")).checkpoint()
+    left = with_item.join(user_bias, user).select(user, item, (F.col("left") - F.col("item_bias") - F.col("user_bias")).alias("left"))
+
+    keys = Keys(item_bias, [item])
+    blocks = user_blocks(left, keys, user, [item], "left").checkpoint()
+    q = np.random.default_rng(seed).normal(0, 0.1, (len(keys.values[0]), rank))
+    for _ in range(passes):
+        q = _movie_pass(blocks, q, reg)
+
+    shared = spark.sparkContext.broadcast(q)
+
+    def of_users(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                users, p, *_ = solve_users(row, shared.value, reg)
+                yield pd.DataFrame({"id": users, "factors": list(p)})
+
+    kind = "id bigint, factors array<double>"
+    users = blocks.mapInPandas(of_users, kind).join(user_bias.withColumnRenamed(user, "id"), "id")
+    movies = spark.createDataFrame([*zip(keys.values[0].astype("int64").tolist(), q.tolist())], kind)
+    movies = movies.join(item_bias.withColumnRenamed(item, "id"), "id")
     return FactorModel(
-        mu,
-        table(model.userFactors, uidx, user, user_bias),
-        table(model.itemFactors, iidx, item, item_bias),
-        model,
-        uidx,
-        iidx,
+        mu, users.select("id", F.col("user_bias").alias("bias"), "factors"), movies.select("id", F.col("item_bias").alias("bias"), "factors")
     )
 
 
-def recommend_unrated(
-    model: FactorModel,
-    train: DataFrame,
-    k: int = 10,
-    user: str = "user_id",
-    item: str = "movie_id",
-    blocks: int = 1024,
-) -> DataFrame:
-    """Top ``k`` movies per training user among movies with training rows the user has not rated.
-
-    Within a user, a movie scores ``b_movie + p . q`` up to a constant, and
-    ``|p . q| <= |p| * max|q| = R``. Among the ``k + r`` movies with the largest bias (``r``
-    the user's rated count) at least ``k`` are unrated, each scoring at least
-    ``b_(k+r) - R``; so no movie with ``b < b_(k+r) - 2R`` can make the top ``k``. Movies
-    are cut into value-range blocks of bias, each user joins only the blocks reaching its
-    threshold, and exact scores rank the candidates. No pair outside a user's band is
-    formed, and no user is cut short. Returns ``(user_id, rank, movie_id, score)``.
-    """
-    from halfstar.operators.order_stats import kth_rows
+def recommend_unrated(model: FactorModel, train: DataFrame, k: int = 10, user: str = "user_id", item: str = "movie_id") -> DataFrame:
+    """The ``k`` best movies of each training user among those with training rows that the user has not rated.
 
-    items = model.items.select(
-        F.col("id").alias(item), F.col("bias").alias("__ib"), F.col("factors").alias("__if"),
-        (-F.col("bias")).alias("__nb"),
-    )
-    q_max = items.agg(F.max(norm(F.col("__if")))).first()[0] or 0.0
-    n_items = items.count()
-    pairs = train.select(user, item)
-    history = pairs.groupBy(user).agg(F.count(F.lit(1)).alias("n_rated"))
-    users = model.users.select(
-        F.col("id").alias(user), F.col("factors").alias("__uf"), F.col("bias").alias("__ub")
-    ).join(history, user).withColumn(
-        "j", F.least(F.col("n_rated") + F.lit(k), F.lit(n_items)).cast("bigint")
-    )
-    ranks = users.select(F.col("j").alias("k")).distinct()
-    kth = kth_rows(items, [], ["__nb", item], ranks).select(F.col("k").alias("j"), (-F.col("__nb")).alias("b_j"))
-    thresholds = users.join(kth, "j").withColumn(
-        "tau", F.col("b_j") - F.lit(2.0 * q_max) * norm(F.col("__uf"))
-    )
-    # Block boundaries and each block's largest bias: at most ``blocks`` values, inlined.
-    cuts = items.agg(
-        F.percentile_approx("__ib", [i / blocks for i in range(1, blocks)], max(10000, 20 * blocks))
-    ).first()[0] or []
-    cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    placed = items.withColumn("block", F.size(F.filter(cut_array, lambda c: c < F.col("__ib"))))
-    tops = placed.groupBy("block").agg(F.max("__ib").alias("top")).collect()
-    reach = F.array(*[F.struct(F.lit(float(t.top)).alias("top"), F.lit(int(t.block)).alias("block")) for t in tops])
-    wanted = thresholds.select(
-        user, "__uf", "__ub", "tau",
-        F.explode(F.filter(reach, lambda t: t["top"] >= F.col("tau"))).alias("t"),
-    ).select(user, "__uf", "__ub", "tau", F.col("t.block").alias("block"))
-    candidates = (
-        wanted.join(placed, "block")
-        .where(F.col("__ib") >= F.col("tau"))
-        .join(pairs, [user, item], "left_anti")
-        .withColumn(
-            "score",
-            F.lit(model.mu) + F.col("__ub") + F.col("__ib") + dot(F.col("__uf"), F.col("__if")),
-        )
+    The movies' factors go to every task, as they grow with the catalogue only. There they are
+    scored for some users at a time by one matrix product, and only the best leave the task.
+    Returns ``(user_id, rank, movie_id, score)``; equal scores rank by movie id.
+    """
+    movies = model.items.orderBy("id").toPandas()
+    shared = train.sparkSession.sparkContext.broadcast(
+        (movies.id.to_numpy(), movies.bias.to_numpy(float), np.array(movies.factors.tolist()))
     )
-    order = Window.partitionBy(user).orderBy(F.col("score").desc(), F.col(item))
-    ranked = candidates.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-    return ranked.select(user, "rank", item, "score")
+    rated = train.groupBy(F.col(user).alias("id")).agg(F.collect_set(item).alias("rated"))
+    mu = model.mu
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, bias, q = shared.value
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                some = batch.iloc[start : start + 256]
+                scores = mu + some.bias.to_numpy(float)[:, None] + bias + np.array(some.factors.tolist()) @ q.T
+                rows = []
+                for who, own, score in zip(some.id, some.rated, scores):
+                    score[np.searchsorted(ids, own)] = -np.inf
+                    least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
+                    close = np.flatnonzero((score >= least) & (score > -np.inf))
+                    close = close[np.argsort(-score[close], kind="stable")][:k]  # ids are in order
+                    rows += [(who, rank, ids[i], score[i]) for rank, i in enumerate(close, 1)]
+                yield pd.DataFrame(rows, columns=[user, "rank", item, "score"])
+
+    return model.users.join(rated, "id").mapInPandas(best, f"{user} bigint, rank int, {item} bigint, score double")

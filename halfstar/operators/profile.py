@@ -148,7 +148,11 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         aggs += [
             F.count_if(both).alias(f"n{k}"),
-            F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r{k}"),
+            # Spark's own correlation raises an error for a constant column.
+            F.try_divide(
+                F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")),
+                F.stddev_samp(F.when(both, F.col(a))) * F.stddev_samp(F.when(both, F.col(b))),
+            ).alias(f"r{k}"),
         ]
     totals = df.agg(*aggs)
     stacked = ", ".join(f"'{a}', '{b}', n{k}, r{k}" for k, (a, b) in enumerate(pairs))
@@ -180,8 +184,8 @@ def _betacf(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+            return h
+    raise ArithmeticError("the incomplete beta function did not converge")
 
 
 def regularized_beta(a: float, b: float, x: float) -> float:
@@ -197,7 +201,14 @@ def regularized_beta(a: float, b: float, x: float) -> float:
 
 
 def student_t_two_sided(t: float, dof: float) -> float:
-    """Two-sided tail probability of Student's t: ``I_{dof/(dof+t^2)}(dof/2, 1/2)``."""
+    """Two-sided tail probability of Student's t: ``I_{dof/(dof+t^2)}(dof/2, 1/2)``.
+
+    With very many degrees of freedom the logarithms in it lose digits; the tail is then that of
+    a normal variable at a corrected t, which is off by a multiple of ``1 / dof^2``.
+    """
+    if dof > 1e6:
+        z = abs(t) * (1 - 1 / (4 * dof)) / math.sqrt(1 + t * t / (2 * dof))
+        return math.erfc(z / math.sqrt(2))
     return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
 
 

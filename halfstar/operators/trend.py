@@ -54,6 +54,7 @@ def _solve_local(pdf: pd.DataFrame) -> pd.DataFrame:
                 se = math.sqrt(rss / dof * max(lnorm2, 0.0))
         rows.append((r.grid_index, r.gx, fit, se))
     out = pd.DataFrame(rows, columns=["grid_index", "x", "fit", "se"])
+    out = out.astype({"fit": "float64", "se": "float64"})  # without any fit they have no type yet
     out["lower"] = out["fit"] - Z95 * out["se"]
     out["upper"] = out["fit"] + Z95 * out["se"]
     return out.astype({"grid_index": "int32"})

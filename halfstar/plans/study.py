@@ -28,7 +28,7 @@ from halfstar.sources.tables import read_movies, read_ratings, table_path
 VALIDATION_P, VALIDATION_SEED = 0.1, 1
 TUNING_P, TUNING_SEED = 0.2, 2
 SWEEP_LAMBDAS = [float(x) for x in range(1, 11)]
-FACTOR_RANK, FACTOR_PASSES, FACTOR_REG, FACTOR_SEED = 10, 20, 0.2, 1
+FACTOR_RANK, FACTOR_PASSES, FACTOR_REG, FACTOR_SEED = 10, 20, 0.15, 1
 
 SPLIT_COLUMNS = ["split", *features.FEATURE_COLUMNS]
 MODEL_NAMES = ["mean"] + [name for name, _ in effects.STAGES]
@@ -230,21 +230,19 @@ class Study:
     # Stage 3: factors.
     @cached_property
     def factor_model(self) -> factors.FactorModel:
-        """Biases and ALS factors; resumed from the written factor tables when present."""
-        names = ("factor_mean", "user_factors", "movie_factors")
-        if all(self.store.has(n) for n in names):
-            mu = self.store.read("factor_mean").first().mu
-            return factors.FactorModel(mu, self.store.read("user_factors"), self.store.read("movie_factors"), None)
-        fitted = factors.fit_factors(
-            self.training(), FACTOR_RANK, FACTOR_PASSES, FACTOR_REG, FACTOR_SEED,
-            materialize=self._materializer("factor_"),
-        )
-        self.store.table(
-            "factor_mean", lambda: self.spark.createDataFrame([(fitted.mu,)], "mu double")
-        )
-        users = self.store.table("user_factors", lambda: fitted.users)
-        items = self.store.table("movie_factors", lambda: fitted.items)
-        return factors.FactorModel(fitted.mu, users, items, fitted.als, fitted.user_index, fitted.item_index)
+        """Biases and factors of all training users and movies.
+
+        Both sides of one fit are one table, so that a reader never mixes those of two.
+        """
+
+        def build():
+            fitted = factors.fit_factors(self.training(), FACTOR_RANK, FACTOR_PASSES, FACTOR_REG, FACTOR_SEED)
+            sides = [side.select(F.lit(kind).alias("kind"), "*") for kind, side in (("user", fitted.users), ("movie", fitted.items))]
+            return sides[0].unionByName(sides[1])
+
+        both = self.store.table("factors", build)
+        users, movies = (both.where(F.col("kind") == kind).drop("kind") for kind in ("user", "movie"))
+        return factors.FactorModel(self.mu, users, movies)
 
     def factor_predictions(self) -> DataFrame:
         return self.factor_model.predict(self.validation().select("user_id", "movie_id", "rating"))

@@ -73,7 +73,10 @@ def test_factorization_laws(spark, data_dir):
     valid = feats[feats["split"] == "validation"]
     assert len(preds) == len(valid)
     assert np.isfinite(preds["pred"]).all()
-    mean_rmse = models.mean_model(spark, data_dir).first()["rmse"]
+    mean_rmse = models.additive_model_scores(spark, data_dir).where("step = 1").first()["rmse"]
+    # Factors that are all about zero would leave a model of two biases.
+    sizes = factors["factors"].map(lambda f: math.hypot(*f))
+    assert (sizes > 1e-3).mean() > 0.9
     report = models.factor_model_report(spark, data_dir).first()
     assert (report["model"], report["factor_rank"], report["passes"]) == ("factorization", 10, 20)
     assert report["n"] == len(valid)
