@@ -169,6 +169,17 @@ EFFECTS_MODEL_REPORT_SQL = (
 )
 
 
+# CTE ``steps``: every validation row with the prediction of each additive model, steps 1 to 9.
+STEP_PREDICTIONS_CTES = (
+    f"{TUNED_CTES},\n{_effect_chain_sql(TRAINING_LAM0, '')},\n{_scored_sql(VALIDATION_LAM0, '')},\nsteps AS (\n"
+    + "\nUNION ALL\n".join(
+        [f"SELECT {k + 1} AS step, user_id, rating, {_prefix_pred(k)} AS pred FROM scored" for k in range(len(EFFECT_KEYS) + 1)]
+        + [f"SELECT 9, user_id, rating, {_prefix_pred(len(EFFECT_KEYS))} FROM bscored"]
+    )
+    + ")"
+)
+
+
 def movie_user_effects_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of the mean, movie and user models (penalty 0)."""
     return study(spark, data_dir).effects_report().where(F.col("step") <= 3)

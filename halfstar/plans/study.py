@@ -37,8 +37,13 @@ MODEL_NAMES = ["mean"] + [name for name, _ in effects.STAGES]
 class Study:
     """All stages of the analysis of one rating log and catalogue."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, store: StageStore | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, store: StageStore | None = None,
+        ratings: DataFrame | None = None, movies: DataFrame | None = None,
+    ):
+        """``ratings`` and ``movies`` replace the folder's tables; they need a ``store`` of their own."""
         self.spark = spark
+        self._ratings, self._movies = ratings, movies
         self.data_dir = data_dir
         self.store = store or StageStore.for_inputs(
             spark, [table_path(data_dir, "ratings"), table_path(data_dir, "movies")]
@@ -46,10 +51,10 @@ class Study:
 
     # Inputs.
     def ratings(self) -> DataFrame:
-        return read_ratings(self.spark, self.data_dir)
+        return read_ratings(self.spark, self.data_dir) if self._ratings is None else self._ratings
 
     def movies(self) -> DataFrame:
-        return read_movies(self.spark, self.data_dir)
+        return read_movies(self.spark, self.data_dir) if self._movies is None else self._movies
 
     # Stage 1: prepare.
     def usable(self) -> DataFrame:

@@ -1,7 +1,6 @@
 """Structured Streaming jobs over delivered rating lines.
 
-Deliveries land in a folder as Parquet files of ``(file_name, line_no, line)`` rows (or as
-raw ``::`` text files, see ``text_line_stream``). Every job reads that folder as a file
+Deliveries land in a folder as Parquet files of ``(file_name, line_no, line)`` rows. Every job reads that folder as a file
 stream, parses lines with the batch parser, and keeps its progress in a checkpoint, so a
 stopped job restarts where it left off and every line is processed exactly once.
 
@@ -39,22 +38,6 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
     )
 
 
-def text_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Delivered raw text files as a stream of ``(file_name, line_no, line)``.
-
-    Each file is one whole-text record, so its lines keep their 1-based numbers.
-    """
-    whole = (
-        spark.readStream.option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .text(source_dir)
-    )
-    return whole.select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-        F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
 def good_lines(lines: DataFrame) -> DataFrame:
     return parse_rating_lines(lines).where(F.col("reason").isNull()).select(
         "file_name", "line_no", "user_id", "movie_id", "rating", "ts"
