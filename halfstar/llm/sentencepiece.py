@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,6 +24,8 @@ MODEL = "piece_bpe_32k.model"
 BLANK = "▁"
 #: Characters up to which all neighbours are looked at for each merge; longer words use a heap.
 SHORT = 40
+#: The score of neighbours that make no piece.
+NEVER = float("-inf")
 
 
 @dataclass(frozen=True)
@@ -38,11 +41,10 @@ class Pieces:
     def encode_unit(self, unit: str) -> list[int]:
         """Ids of a word with the blanks before it."""
         parts = merge_short(unit, self.scores) if len(unit) <= SHORT else merge_long(unit, self.scores)
-        ids: list[int] = []
-        for part in parts:
-            known = self.ids.get(part)
-            ids += [known] if known is not None else [self.byte_ids[b] for b in part.encode("utf-8", "replace")]
-        return ids
+        ids = [self.ids.get(part, -1) for part in parts]
+        if -1 not in ids:
+            return ids
+        return [i for part, known in zip(parts, ids) for i in ([known] if known >= 0 else [self.byte_ids[b] for b in part.encode("utf-8", "replace")])]
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``encode_texts`` made the ids of; U+2581 comes back as a blank."""
@@ -78,20 +80,16 @@ def merge_short(unit: str, scores: dict[str, float]) -> list[str]:
     """Join the two neighbours whose piece has the best score, the left ones first, as long as any do."""
     parts = list(unit)
     get = scores.get
-    worth = [get(a + b) for a, b in zip(parts, parts[1:])]
-    while True:
-        best, at = None, -1
-        for i, score in enumerate(worth):
-            if score is not None and (best is None or score > best):
-                best, at = score, i
-        if at < 0:
-            return parts
+    worth = [get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+    while worth and (best := max(worth)) > NEVER:
+        at = worth.index(best)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
         del worth[at]
         if at:
-            worth[at - 1] = get(parts[at - 1] + parts[at])
+            worth[at - 1] = get(parts[at - 1] + parts[at], NEVER)
         if at < len(worth):
-            worth[at] = get(parts[at] + parts[at + 1])
+            worth[at] = get(parts[at] + parts[at + 1], NEVER)
+    return parts
 
 
 def merge_long(unit: str, scores: dict[str, float]) -> list[str]:
@@ -126,9 +124,9 @@ class _Encoded(dict):
         self.pieces = pieces
 
     def __missing__(self, unit: str) -> bytes:
-        if len(self) > 300_000:
+        if len(self) > 400_000:
             self.clear()
-        value = np.array(self.pieces.encode_unit(unit), np.int32).tobytes()
+        value = array("i", self.pieces.encode_unit(unit)).tobytes()
         if len(unit) <= 2 * SHORT:
             self[unit] = value
         return value
