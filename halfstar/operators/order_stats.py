@@ -84,10 +84,13 @@ def kth_rows(
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()
+    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per group, exact.
 
+    With ``weight``, a row stands for that many equal ones. The values are counted once and
+    the counts written, as the search reads them several times.
+
     With ``n`` non-null values sorted as ``v_1..v_n`` and ``h = (n - 1) p``, the quantile is
     ``v_lo + (h - floor h)(v_hi - v_lo)`` where ``lo = floor(h) + 1`` and ``hi = ceil(h) + 1``
     (so 1, 2, 3, 4 give 1.75, 2.5, 3.25). Returns ``(*by, p, n, q)``.
@@ -96,8 +99,9 @@ def exact_quantiles(
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("__c"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("__c"))
         .withColumn(value, F.col(value).cast("double"))
+        .checkpoint()
     )
     sizes = counts.groupBy(*keys).agg(F.sum("__c").alias("n"))
     h = (F.col("n") - 1) * F.col("p")

@@ -53,20 +53,18 @@ def column_profile(df: DataFrame, columns: Sequence[str], exact: bool = True) ->
     error is at most 1/10000 of the count.
     """
     long = unpivot(df, columns)
-    basic = long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.min("value").alias("min"),
-        F.avg("value").alias("mean"),
-        F.max("value").alias("max"),
-        *(
-            []
-            if exact
-            else [F.percentile_approx("value", [0.25, 0.5, 0.75], 10000).alias("qs")]
-        ),
-    )
     if exact:
-        q = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["column"])
+        # The rows are read once, for how often each value occurs; the rest works on those counts.
+        counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+        some = F.when(F.col("value").isNotNull(), F.col("c"))
+        basic = counts.groupBy("column").agg(
+            F.sum("c").alias("n"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("c"))), F.lit(0)).alias("n_null"),
+            F.min("value").alias("min"),
+            F.try_divide(F.sum(F.col("value") * F.col("c")), F.sum(some)).alias("mean"),
+            F.max("value").alias("max"),
+        )
+        q = exact_quantiles(counts, "value", [0.25, 0.5, 0.75], ["column"], weight="c")
         wide = q.groupBy("column").agg(
             F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q1"),
             F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median"),
@@ -74,12 +72,14 @@ def column_profile(df: DataFrame, columns: Sequence[str], exact: bool = True) ->
         )
         out = basic.join(wide, "column", "left")
     else:
-        out = basic.select(
-            "*",
-            F.get("qs", 0).alias("q1"),
-            F.get("qs", 1).alias("median"),
-            F.get("qs", 2).alias("q3"),
-        )
+        out = long.groupBy("column").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("value").isNull()).alias("n_null"),
+            F.min("value").alias("min"),
+            F.avg("value").alias("mean"),
+            F.max("value").alias("max"),
+            F.percentile_approx("value", [0.25, 0.5, 0.75], 10000).alias("qs"),
+        ).select("*", *[F.get("qs", i).alias(name) for i, name in enumerate(("q1", "median", "q3"))])
     order = F.array(*[F.lit(c) for c in columns])
     return out.select(
         "column",
