@@ -185,8 +185,10 @@ def calibrate(model: ToxicityModel, scored: list[tuple[int, int, list[float]]],
     clean = [(n, scores) for toxic, n, scores in scored if not toxic]
     n_words = max(sum(n for n, _ in clean), 1)
     rate = chance_rate(weights, n_words)
-    # Chance passages per word, carried back to a score of 0 along the law's exponential tail.
-    size = (1 + sum(math.exp(min(rate * max(scores), 50.0)) for _, scores in clean if scores) ** 0.5) / n_words
+    # So many chance passages a word that 99 of 100 clean documents hold none beyond them; the
+    # last one may be a copy of a toxic text, which must not set the scale.
+    needed = sorted(rate * max(scores) - math.log(n) if scores else -math.inf for n, scores in clean)
+    size = max(math.exp(min(needed[int(0.99 * len(needed))], 50.0)), 1 / n_words) if needed else 1 / n_words
     fitted = replace(model, rate=rate, size=size)
     surprises = sorted(((fitted.surprise(n, scores), toxic) for toxic, n, scores in scored), reverse=True)
     # The cut with the fewest errors, halfway between the two documents that it parts.
