@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.llm import mixing, near_duplicates, secrets, sentencepiece, toxicity
 from halfstar.llm.common import shared_folder
@@ -38,8 +39,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as piece ids."""
-    return sentencepiece.encode_texts(docs, sentencepiece.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], sentencepiece.MODEL)))
+    """The documents as piece ids in the order of the mix, with their ``position`` in it.
+
+    Files are not read back in the order in which they were written, so the order is worked out
+    anew from the documents. Sorting by ``position`` restores it wherever the result is stored.
+    """
+    pieces = sentencepiece.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], sentencepiece.MODEL))
+    return sentencepiece.encode_texts(mix_sources(spark, docs, sf_dir), pieces).withColumn("position", F.monotonically_increasing_id())
 
 
 STAGES = [
