@@ -1,9 +1,10 @@
 """Secrets in texts: candidates by shape, false alarms removed by a random forest.
 
 Any long run of key characters with a digit in it is a candidate: keys and passwords, but also
-card numbers, ids and file names. The forest learns from labelled findings what tells them
-apart: length, mix of characters, how unlike prose the letters follow each other, how much of
-it is dictionary words, whether it is part of a path, and the words beside it. The trees are
+card numbers, ids and file names. The forest learns from labelled findings
+what tells them apart: length, mix of characters, how unlike prose the letters follow each
+other, how much of it is dictionary words, whether it is part of a path or an expression, and
+the words beside it. Known key formats are secrets whatever the forest says. The trees are
 trained by Spark's own library and applied in the pass that reads the texts.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,17 +26,29 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.common import settled
 
-#: Documents whose prose and findings a model is fitted on, at most (about; by a hash of doc_id) ...
-MAX_DOCUMENTS = 20_000
-#: ... and the words that its dictionary keeps.
+#: Findings of each label that a forest is trained on, at most (about; by a hash of their place) ...
+MAX_FINDINGS = 20_000
+#: ... the words that its dictionary keeps, and those that a task counts before it hands them on.
 MAX_WORDS = 20_000
+WORDS_AT_ONCE = 500_000
 TREES, DEPTH = 20, 6
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}")
-#: Findings that need no second look; they label the candidates of a corpus that has no reviewed ones.
-#: The first group patterns match the candidate, the last one what stands before it.
-KNOWN_KEYS = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z_-]{20,}|xox[abprs]-[0-9A-Za-z-]{10,}|AIza[0-9A-Za-z_-]{35}")
-ASSIGNED = re.compile(r"(?:passw(?:or)?d|pwd|secret|token|api_?key|access_?key)[\"']?\s*[:=]\s*[\"']?$", re.I)
+#: Keys that need no second look, wherever they stand.
+KNOWN_KEYS = re.compile(
+    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-(?=[A-Za-z_-]*[0-9])[0-9A-Za-z_-]{20,}"
+    r"|xox[abprs]-[0-9A-Za-z-]{10,}|AIza[0-9A-Za-z_-]{35})(?![A-Za-z0-9])"
+)
+#: A secret's name and the value that it is given: in quotes, or up to the next blank.
+ASSIGNED = re.compile(
+    r"(?:passw(?:or)?d|pwd|secret|token|api_?key|access_?key)[\"']?\s*[:=]{1,2}>?\s*"
+    r"(?:\"(?P<double>(?:[^\"\\\n]|\\.)+)\"|'(?P<single>(?:[^'\\\n]|\\.)+)'|[\"']?(?P<bare>[^\s\"']\S*(?<![\"',;)\]}>])))",
+    re.I,
+)
+#: Each of ASSIGNED's names and KNOWN_KEYS' formats holds one of these, in small letters.
+NAMES, FORMATS = ("passw", "pwd", "secret", "token", "key"), ("AKIA", "ASIA", "gh", "sk-", "xox", "AIza")
+#: Values without quotes that are code or a placeholder: calls, variables, names of settings.
+EXPRESSION = re.compile(r"[A-Za-z_][\w.]*[(\[].*|\$[({].*|\$[A-Z_]+|<[^>]*|\{.*", re.S)
 HINTS = frozenset("password passwd pwd secret token key apikey api_key access_key auth bearer credential credentials private".split())
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -43,6 +57,7 @@ LETTERS = re.compile(r"[A-Za-z]{3,}")
 AROUND = 40
 FEATURES = (
     "length", "digits", "capitals", "small", "other", "switches", "entropy", "unlike_prose", "dictionary", "path", "hint", "assigned",
+    "plain",
 )
 
 
@@ -96,59 +111,111 @@ def describe(text: str, first: int, end: int, prose: Prose) -> list[float]:
         float(unlike), covered / n,
         float(value.count("/") > 1 or before[-1:] in ("/", ".", "@", "\\") and before != "" or text[end : end + 1] in ("/", "@")),
         float(any(w in HINTS for w in near)), float(before.rstrip("\"' ").endswith(("=", ":"))),
+        float(is_plain(text, first, end, prose.words)),
     ]
 
 
-def is_known(text: str, first: int, end: int) -> bool:
-    """Whether the candidate has a known key format or is assigned to a secret's name."""
-    return bool(KNOWN_KEYS.fullmatch(text, first, end) or ASSIGNED.search(text, max(first - AROUND, 0), first))
-
+def candidates(text: str) -> list[tuple[int, int, bool, bool]]:
+    """(first character, end, holds a known key, is assigned to a secret's name), apart from each other.
 
-def _sample(documents: DataFrame, most: int) -> DataFrame:
-    share = most / max(documents.count(), 1)
-    known = documents.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
-    if share < 1:
-        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return known.select("text")
+    Where candidates overlap, one takes in all of them.
+    """
+    spans = [(*m.span(), False, False) for m in CANDIDATE.finditer(text)]
+    if any(f in text for f in FORMATS):
+        spans += [(*m.span(), True, False) for m in KNOWN_KEYS.finditer(text)]
+    small = text.lower()
+    if any(name in small for name in NAMES):
+        spans += [(*m.span(m.lastgroup), False, True) for m in ASSIGNED.finditer(text) if CANDIDATE.fullmatch(text, *m.span(m.lastgroup))]
+    apart: list[tuple[int, int, bool, bool]] = []
+    for first, end, known, assigned in sorted(spans):
+        if apart and first < apart[-1][1]:
+            start, reach, *told = apart.pop()
+            first, end, known, assigned = start, max(end, reach), known or told[0], assigned or told[1]
+        apart.append((first, end, known, assigned))
+    return apart
+
+
+def is_plain(text: str, first: int, end: int, words: frozenset[str]) -> bool:
+    """Whether a value is code or a word of a sentence, so that being assigned to a secret's name makes it none."""
+    value, before = text[first:end], text[max(first - 1, 0) : first]
+    if before in ("\"", "'"):
+        return False
+    names = re.split(r"[._]", value.lower())
+    if len(names) > 1 and all(map(str.isalpha, names)) and not HINTS.isdisjoint(names):
+        return True
+    word = value.rstrip(".!?").lower()
+    common = word.isalpha() and (word in words or len(word) < 3)
+    return bool(EXPRESSION.fullmatch(value)) or common and (before.isspace() or word in HINTS)
 
 
 def learn_prose(texts: DataFrame) -> Prose:
-    """Letter pairs and the MAX_WORDS commonest words of ``texts`` (one column)."""
+    """Letter pairs and the (about) MAX_WORDS commonest words of all ``texts`` (one column)."""
+
+    def counted(keys, numbers) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(numbers, pa.int64())], ["key", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()
         pairs = np.zeros(27 * 27, np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                words.update(w for w in WORD.findall(text.lower()) if len(w) > 2)
+                words.update(WORD.findall(text.lower()))
                 codes = letter_codes(text)
                 pairs += np.bincount(codes[:-1] * 27 + codes[1:], minlength=27 * 27)
-        keys = [*words, *(f"#{i}" for i in range(27 * 27))]
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array([*words.values(), *pairs.tolist()], pa.int64())], ["key", "n"])
+                if len(words) > WORDS_AT_ONCE:
+                    yield counted([*words], [*words.values()])
+                    words.clear()
+        yield counted([*words, *(f"#{i}" for i in range(27 * 27))], [*words.values(), *pairs.tolist()])
 
     counts = settled(texts.mapInArrow(count, "key string, n long").groupBy("key").agg(F.sum("n").alias("n")))
     pairs = np.ones(27 * 27)
     for key, n in counts.where("key like '#%'").collect():
         pairs[int(key[1:])] += n
-    common = counts.where("key not like '#%' and n > 2").orderBy(F.desc("n"), "key").limit(MAX_WORDS).collect()
+    words = counts.where("key not like '#%' and length(key) > 2 and n > 2")
+    # Words at the edge are equally common; as many of them as there is room for are taken by their hash.
+    edge, room, share = 0, MAX_WORDS, 1.0
+    for n, ties in sorted(words.groupBy("n").count().collect(), reverse=True):
+        if ties > room:
+            edge, share = n, room / ties
+            break
+        room -= ties
+    taken = F.pmod(F.xxhash64("key"), F.lit(2**31)) < int(share * 2**31)
+    common = words.where((F.col("n") > edge) | (F.col("n") == edge) & taken).select("key").collect()
     pairs = pairs.reshape(27, 27)
     return Prose(np.log(pairs / pairs.sum(1, keepdims=True)), frozenset(row["key"] for row in common))
 
 
 def label_findings(documents: DataFrame, prose: Prose) -> DataFrame:
-    """``features`` and ``secret`` (0 or 1) of every candidate, labelled by KNOWN_KEYS and ASSIGNED."""
+    """``features`` and ``secret`` (0 or 1) of candidates in all ``documents``, for want of reviewed ones.
+
+    Known keys and what is assigned to a secret's name are secrets, but for code and plain words.
+    Of a label with more than MAX_FINDINGS candidates, about as many are taken at random.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(prose)
 
+    def labelled(text: str) -> Iterator[tuple[int, int, int]]:
+        for first, end, known, assigned in candidates(text):
+            yield first, end, int(known or assigned and not is_plain(text, first, end, shared.value.words))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = Counter(secret for batch in batches for text in batch.column(1).to_pylist() for *_, secret in labelled(text))
+        yield pa.RecordBatch.from_pydict({"secret": pa.array([*n], pa.int32()), "n": pa.array([*n.values()], pa.int64())})
+
+    texts = documents.select(F.xxhash64("doc_id").alias("place"), F.col("text").cast("string").alias("text")).where("text is not null")
+    counts = texts.mapInArrow(count, "secret int, n long").groupBy("secret").agg(F.sum("n")).collect()
+    below = {secret: 2**32 * MAX_FINDINGS / n for secret, n in counts}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                {"features": describe(text, *m.span(), shared.value), "secret": int(is_known(text, *m.span()))}
-                for text in batch.column(0).to_pylist()
-                for m in CANDIDATE.finditer(text)
+                {"features": describe(text, first, end, shared.value), "secret": secret}
+                for place, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                for first, end, secret in labelled(text)
+                if zlib.crc32(b"%d %d" % (place, first)) < below[secret]
             ]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("features", pa.list_(pa.float64())), ("secret", pa.int32())]))
 
-    return documents.select("text").mapInArrow(run, "features array<double>, secret int")
+    return texts.mapInArrow(run, "features array<double>, secret int")
 
 
 def fit_forest(findings: DataFrame) -> Forest:
@@ -185,19 +252,18 @@ class SecretModel:
     forest: Forest
 
     def find(self, text: str | None) -> list[tuple[int, int, float]]:
-        """(first character, end, probability of a secret) of every candidate of a whole text."""
-        spans = [m.span() for m in CANDIDATE.finditer(text or "")]
+        """(first character, end, probability of a secret) of every candidate of a whole text; 1 for known keys."""
+        spans = candidates(text or "")
         if not spans:
             return []
-        scores = self.forest.score(np.array([describe(text, *span, self.prose) for span in spans]))
-        return [(a, b, float(s)) for (a, b), s in zip(spans, scores)]
+        scores = self.forest.score(np.array([describe(text, a, b, self.prose) for a, b, *_ in spans]))
+        return [(a, b, 1.0 if known else float(s)) for (a, b, known, _), s in zip(spans, scores)]
 
 
 def fit_secrets(documents: DataFrame, findings: DataFrame | None = None) -> SecretModel:
     """A model for ``documents``; ``findings`` (features, secret) are reviewed ones, if there are any."""
-    sample = settled(_sample(documents, MAX_DOCUMENTS)) if findings is None else _sample(documents, MAX_DOCUMENTS)
-    prose = learn_prose(sample)
-    return SecretModel(prose, fit_forest(label_findings(sample, prose) if findings is None else findings))
+    prose = learn_prose(documents.select(F.col("text").cast("string").alias("text")).where("text is not null"))
+    return SecretModel(prose, fit_forest(label_findings(documents, prose) if findings is None else findings))
 
 
 def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:

@@ -47,3 +47,22 @@ def test_odd_rows(spark):
     assert {r["doc_id"] for r in secrets.find_secrets(df, model).collect()} == {None, 3}
     empty = secrets.fit_secrets(df.limit(0))
     assert secrets.find_secrets(df.limit(0), empty).count() == 0
+
+
+def test_a_rare_key_is_found_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "MAX_FINDINGS", 50)
+    # Made up for the test, as are all keys and passwords here.
+    key = "ghp_" + "a1B2c3" * 6
+    df = spark.range(5_000).selectExpr("id as doc_id", f"if(id = 4321, 'see lib/{key} here', concat('order ', 100000000000000 + id)) as text")
+    model = secrets.fit_secrets(df)
+    assert [r["doc_id"] for r in secrets.find_secrets(df, model).where("secret").collect()] == [4321]
+    assert secrets.label_findings(df, model.prose).where("secret = 0").count() < 100
+    # A format that no document had when the model was fitted.
+    new = spark.createDataFrame([(1, "id AKIA" + "ABCDEFGH" * 2)], "doc_id long, text string")
+    assert secrets.mask_secrets(new, model).first()["text"] == "id [secret]"
+
+
+def test_the_dictionary_counts_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "WORDS_AT_ONCE", 10)
+    df = spark.range(30_000).selectExpr("if(id % 10000 = 7, 'seldom', concat('w', id)) as text")
+    assert secrets.learn_prose(df).words == {"seldom"}
