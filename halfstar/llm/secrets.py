@@ -1,7 +1,8 @@
 """Secrets in texts: candidates by shape, false alarms removed by a random forest.
 
 Any long run of key characters with a digit in it is a candidate: keys and passwords, but also
-card numbers, ids and file names. The forest learns from labelled findings
+card numbers, ids and file names. So is whatever is assigned to a secret's name, of any length
+and characters: passwords, but also prose and code. The forest learns from labelled findings
 what tells them apart: length, mix of characters, how unlike prose the letters follow each
 other, how much of it is dictionary words, whether it is part of a path or an expression, and
 the words beside it. Known key formats are secrets whatever the forest says. The trees are
@@ -125,7 +126,7 @@ def candidates(text: str) -> list[tuple[int, int, bool, bool]]:
         spans += [(*m.span(), True, False) for m in KNOWN_KEYS.finditer(text)]
     small = text.lower()
     if any(name in small for name in NAMES):
-        spans += [(*m.span(m.lastgroup), False, True) for m in ASSIGNED.finditer(text) if CANDIDATE.fullmatch(text, *m.span(m.lastgroup))]
+        spans += [(*m.span(m.lastgroup), False, True) for m in ASSIGNED.finditer(text)]
     apart: list[tuple[int, int, bool, bool]] = []
     for first, end, known, assigned in sorted(spans):
         if apart and first < apart[-1][1]:

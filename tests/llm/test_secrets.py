@@ -66,3 +66,26 @@ def test_the_dictionary_counts_all_documents(spark, monkeypatch):
     monkeypatch.setattr(secrets, "WORDS_AT_ONCE", 10)
     df = spark.range(30_000).selectExpr("if(id % 10000 = 7, 'seldom', concat('w', id)) as text")
     assert secrets.learn_prose(df).words == {"seldom"}
+
+
+def test_short_and_odd_passwords_are_masked(spark):
+    random_ = random.Random(5)
+    # Made-up passwords, and prose and code that only look like an assignment.
+    made = ["hunter%d", "correct-horse-battery-%s", "p!a@%s$$w", "%s-%s", "xy%d"]
+    rows = [(i, t) for i, t, _ in made_up(400, 3)]
+    for i in range(400):
+        word, n = "".join(random_.choices("aeioulnrst", k=6)), random_.randint(1, 99)
+        value = random_.choice(made).replace("%d", str(n)).replace("%s", word)
+        rows.append((1000 + i, random_.choice([f"password={value} then", f"pwd: {value} then", f'"secret": "{value}" then'])))
+        rows.append((2000 + i, random_.choice(["the password: required for all", "token = reader.next_token() then", "token = required"])))
+    model = secrets.fit_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {
+        "password=hunter2": "password=[secret]",
+        "pwd: correct-horse-battery, then": "pwd: [secret], then",
+        "password = 'my dog! @home'": "password = '[secret]'",
+        "Password: p!a@s$$w0rd": "Password: [secret]",
+        "the password: required for all": "the password: required for all",
+        "token = reader.next_token() then": "token = reader.next_token() then",
+    }
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [r["text"] for r in secrets.mask_secrets(df, model).orderBy("doc_id").collect()] == [*texts.values()]
