@@ -1,74 +1,84 @@
 """Documents of several sources interleaved to target weights.
 
-Each source's documents form blocks of equal size. Block ``i`` (from 0) of a source with
-weight ``w`` is released at slot ``floor(i / w)`` and due by slot ``ceil((i + 1) / w)``; taking
-the released block with the earliest deadline in every slot keeps each source within one
-block of its share at any point of the order. With weights that are whole parts of a cycle
-the schedule repeats, so one cycle is worked out and every block looks up its slot in it: no
-task and no driver sees all blocks.
+Each source's documents form blocks of equal size, dealt out in PARTS turns each. Which source
+a slot belongs to is told by a binary tree over the sources: a branch with the share ``w`` of
+its parent's slots has ``w * n`` of the first ``n``, rounded. So the slot of any turn follows
+from its number and the source's way up the tree, with no schedule to work out or to repeat,
+and the given weights hold however long the mix is.
+
+No branch of several sources has more than two thirds of its parent's slots, unless it is a
+bundle. A branch is off its share by half a turn and by its part of what its parent is off:
+1.5 turns at most for a branch, 2 for a source or a bundle and 2.5 for a source within a
+bundle, which is less than one block at any point of the order.
 """
 
 from __future__ import annotations
 
-import heapq
-from fractions import Fraction
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Bytes of text in a block.
+from halfstar.llm.common import settled
+
+#: Bytes of text in a block, and the turns in which it is dealt out.
 BLOCK_BYTES = 1 << 16
-#: Slots in which the weights come out even; the weights are rounded to whole parts of it.
-CYCLE = 10_000
+PARTS = 3
+#: What a share is rounded up from is 1 less this. At one half, common fractions would fall on the
+#: edge, and an error in their last digit would give a slot to both branches or to none.
+ROUND = 0.4999683
 #: A source's default weight is its size to this power: below 1, small sources gain.
 TEMPER = 0.7
-#: Sources that can be told apart at most; more are refused.
+#: Sources that one tree takes; more of them are bundled, with a tree for each bundle.
 MOST_SOURCES = 2_000
 #: Rows of a source that one task puts in order.
 RUN = 2_000
 
 
-def whole_parts(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Weights as whole slots of a cycle, by largest remainder; every source has one at least."""
-    total = sum(weights.values())
-    exact = {name: max(weight / total * cycle, 1.0) for name, weight in weights.items()}
-    scale = (cycle - len(exact)) / max(sum(exact.values()) - len(exact), 1e-9)
-    exact = {name: 1 + (slots - 1) * scale for name, slots in exact.items()}
-    parts = {name: int(slots) for name, slots in exact.items()}
-    for name in sorted(exact, key=lambda n: (parts[n] - exact[n], n))[: cycle - sum(parts.values())]:
-        parts[name] += 1
-    return parts
+def routes(weights: dict[str, float]) -> dict[str, list[float]]:
+    """Each source's way up the tree: its branches' shares of their parents, less than 0 on the right."""
+    names = sorted(weights, key=lambda name: (-weights[name], name))
+    sizes = np.array([weights[name] for name in names], float)
+    rest = np.append(np.cumsum(sizes[::-1])[::-1], 0.0)
+    found: dict[str, list[float]] = {}
+    todo: list[tuple[int, int, list[float]]] = [(0, len(names), [])] if names else []
+    while todo:
+        first, end, route = todo.pop()
+        if end - first == 1:
+            found[names[first]] = route
+            continue
+        total = rest[first] - rest[end]
+        # The largest alone if it has a third, else the cut nearest to one half.
+        cut = first + 1
+        if sizes[first] < total / 3:
+            cut += int(np.abs(rest[first] - rest[first + 1 : end] - total / 2).argmin())
+        share = float((rest[first] - rest[cut]) / total)
+        todo += [(first, cut, [share, *route]), (cut, end, [share - 1, *route])]
+    return found
 
 
-def schedule(parts: dict[str, int]) -> list[tuple[str, int, int]]:
-    """(source, block, slot) of one cycle: earliest deadline first among released blocks.
+def slot_of(turn: Column, route: Column) -> Column:
+    """The slot of a source's turn (from 0), from the source's route."""
 
-    Ties go to the source whose next block is released earlier, then by name.
-    """
-    cycle = sum(parts.values())
-    released: list[list[tuple[str, int]]] = [[] for _ in range(cycle)]
-    for name, n in parts.items():
-        for i in range(n):
-            released[i * cycle // n].append((name, i))
-    due: list[tuple[int, Fraction, str, int]] = []
-    slots = []
-    for slot in range(cycle):
-        for name, i in released[slot]:
-            heapq.heappush(due, (-(-(i + 1) * cycle // parts[name]), Fraction((i + 1) * cycle, parts[name]), name, i))
-        deadline, _, name, i = heapq.heappop(due)
-        if deadline <= slot:
-            raise AssertionError("a block missed its deadline")
-        slots.append((name, i, slot))
-    return slots
-
-
-def _named(documents: DataFrame) -> Column:
-    """The source, or one of MOST_SOURCES bundles of sources where there are more of them."""
-    source = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    if documents.select(source.alias("s")).distinct().limit(MOST_SOURCES + 1).count() <= MOST_SOURCES:
-        return source
-    return F.pmod(F.xxhash64(source), F.lit(MOST_SOURCES)).cast("string")
+    def up(n: Column, share: Column) -> Column:
+        left = F.ceil((n + 1 - ROUND) / share) - 1
+        return F.when(share > 0, left).otherwise(F.floor((n + ROUND) / -share)).cast("double")
+
+    return F.least(F.aggregate(route, turn.cast("double"), up), F.lit(2.0**62)).cast("long")
+
+
+def _routed(sources: DataFrame) -> DataFrame:
+    """``source_name`` and ``route`` of every row of ``sources`` (source_name, mixed_source, weight)."""
+    bundles = {r[0]: r[1] for r in sources.groupBy("mixed_source").agg(F.sum("weight")).collect()}
+    outer = routes(bundles)
+
+    def run(bundle: pd.DataFrame) -> pd.DataFrame:
+        inner = routes(dict(zip(bundle["source_name"], bundle["weight"])))
+        above = outer[bundle["mixed_source"].iloc[0]]
+        return pd.DataFrame({"source_name": [*inner], "route": [[*route, *above] for route in inner.values()]})
+
+    return sources.groupBy("mixed_source").applyInPandas(run, "source_name string, route array<double>")
 
 
 def mix_sources(
@@ -76,8 +86,8 @@ def mix_sources(
 ) -> DataFrame:
     """Every row of ``documents`` with its place in the mix.
 
-    Returns ``document`` (the row as it came, a struct), ``mixed_source``, ``size`` (bytes of
-    text), ``block`` (within the source), ``slot`` (sort by it, then by ``before``), ``before``
+    Returns ``document`` (the row as it came, a struct), ``mixed_source`` (the source, or its
+    bundle where there are more than MOST_SOURCES), ``size`` (bytes of text), ``block`` (within the source), ``slot`` (sort by it, then by ``before``), ``before``
     (bytes of the source ahead of the row) and ``balanced``: whether all sources still had
     blocks at that slot, up to where the weights hold. Later slots keep the weights of the
     sources that are left. No row is dropped or repeated. A null source is one of its own,
@@ -89,41 +99,44 @@ def mix_sources(
     size = F.coalesce(F.octet_length("text") if size is None else size, F.lit(0)).cast("long")
     rows = documents.select(
         F.struct(*(documents[c] for c in documents.columns)).alias("document"),
-        _named(documents).alias("mixed_source"),
+        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source_name"),
         size.alias("size"),
         F.pmod(F.xxhash64("doc_id", size), F.lit(2**31)).alias("place"),
     )
-    totals = {r[0]: (r[1], r[2]) for r in rows.groupBy("mixed_source").agg(F.sum("size"), F.count("*")).collect()}
-    given = weights or {name: max(total, 1) ** TEMPER for name, (total, _) in totals.items()}
-    parts = whole_parts({name: given.get(name, min(given.values())) for name in totals}) if totals else {}
-    slots = schedule(parts)
-    cycle = max(len(slots), 1)
-    at = {(name, i): slot for name, i, slot in slots}
-    last = [(total - 1) // block_bytes if total else 0 for total, _ in (totals[name] for name in parts)]
-    balanced = min((n // k * cycle + at[name, n % k] for (name, k), n in zip(parts.items(), last)), default=0)
+    session = documents.sparkSession
+    sources = settled(rows.groupBy("source_name").agg(F.sum("size").alias("total"), F.count("*").alias("n")))
+    n_sources, n_rows = sources.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    bundle = F.pmod(F.xxhash64("source_name"), F.lit(MOST_SOURCES)).cast("string")
+    weight = F.pow(F.greatest("total", F.lit(1)), F.lit(TEMPER))
+    weighted = sources
+    if weights:
+        given = session.createDataFrame([(k, float(v)) for k, v in weights.items()], "source_name string, given double")
+        weighted, weight = sources.join(given, "source_name", "left"), F.coalesce("given", F.lit(float(min(weights.values()))))
+    weighted = weighted.select(
+        "source_name", "total", (F.col("source_name") if n_sources <= MOST_SOURCES else bundle).alias("mixed_source"), weight.alias("weight")
+    )
+    shares = settled(_routed(weighted).join(weighted.drop("weight"), "source_name"))
+    turn_bytes = block_bytes / PARTS
+    last = F.floor(F.greatest(F.col("total") - 1, F.lit(0)) / turn_bytes)
+    balanced = shares.agg(F.min(slot_of(last, F.col("route")))).first()[0] or 0
 
     # Runs of a source follow each other in the order of ``place``; each is put in order by one task.
-    runs = max(sum(n for _, n in totals.values()) // RUN, 1)
+    runs = max(n_rows // RUN, 1)
     rows = rows.withColumn("run", F.floor(F.col("place") * runs / 2**31))
-    ahead = Window.partitionBy("mixed_source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy("source_name").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        rows.groupBy("mixed_source", "run").agg(F.sum("size").alias("bytes"))
-        .select("mixed_source", "run", F.coalesce(F.sum("bytes").over(ahead), F.lit(0)).alias("start"))
+        rows.groupBy("source_name", "run").agg(F.sum("size").alias("bytes"))
+        .select("source_name", "run", F.coalesce(F.sum("bytes").over(ahead), F.lit(0)).alias("start"))
     )
-    within = Window.partitionBy("mixed_source", "run").orderBy("place", "document.doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    session = documents.sparkSession
-    shares = session.createDataFrame([*parts.items()], "mixed_source string, parts int")
-    cycles = session.createDataFrame(slots, "mixed_source string, turn long, turn_slot long")
-    block = F.floor(F.col("before") / block_bytes)
+    within = Window.partitionBy("source_name", "run").orderBy("place", "document.doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    shares = shares.select("source_name", "mixed_source", "route")
     return (
         rows.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .join(starts, ["mixed_source", "run"])
+        .join(starts, ["source_name", "run"])
         .withColumn("before", F.col("start") + F.col("within"))
-        .withColumn("block", block)
-        .join(F.broadcast(shares), "mixed_source")
-        .withColumn("turn", F.col("block") % F.col("parts"))
-        .join(F.broadcast(cycles), ["mixed_source", "turn"])
-        .withColumn("slot", F.floor(F.col("block") / F.col("parts")) * cycle + F.col("turn_slot"))
+        .withColumn("block", F.floor(F.col("before") / block_bytes))
+        .join(F.broadcast(shares) if n_sources <= MOST_SOURCES else shares, "source_name")
+        .withColumn("slot", slot_of(F.floor(F.col("before") / turn_bytes), F.col("route")))
         .select("document", "mixed_source", "size", "block", "slot", "before", (F.col("slot") <= balanced).alias("balanced"))
     )
 
