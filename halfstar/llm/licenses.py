@@ -18,10 +18,10 @@ WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 #: Phrases reported at every place where their words stand in a row, with their labels.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
 
-#: Licenses: label, keyword, name in words (a pattern), versions that are told apart.
+#: Licenses: label, keyword (every match holds it), name in words (a pattern), versions that are told apart.
 LICENSES = (
     ("apache", "apache", "apache(?: software)?", ("1 0", "1 1", "2 0")),
-    ("mit", "mit", "(?:mit|expat)", ()),
+    ("mit", "licen", "(?:mit|expat)", ()),
     ("bsd", "bsd", "(?:new |modified |simplified |revised )?bsd", ("2 clause", "3 clause", "4 clause", "0 clause")),
     ("gpl", "general public", "(?:gnu )?general public", ("1", "2", "3", "1 0", "2 0", "3 0")),
     ("lgpl", "general public", "(?:gnu )?(?:lesser|library) general public", ("2", "2 0", "2 1", "3", "3 0")),
@@ -57,7 +57,7 @@ LICENSES = (
     ("sspl", "server side", "server side public", ("1",)),
     ("elastic", "elastic", "elastic", ("2 0",)),
     ("llama", "llama", "llama(?: [0-9])* community", ()),
-    ("openrail", "openrail", "(?:creativeml )?open ?rail(?: m)?", ()),
+    ("openrail", "rail", "(?:creativeml )?open ?rail(?: m)?", ()),
 )
 #: Creative Commons terms: label, words of the short form, words of the long form.
 COMMONS = (
@@ -69,14 +69,14 @@ COMMONS = (
     ("cc-by-nc-nd", "by nc nd", "attribution non ?commercial no ?deriv(?:ative)?s?"),
 )
 COMMONS_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
-#: Notices without a named license: label, keyword, pattern.
+#: Notices without a named license: label, keyword (every match holds it), pattern.
 NOTICES = (
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
     ("public-domain", "public domain", "(?:released |dedicated |placed )?(?:in|into|to) the public domain"),
     ("reserved", "rights reserved", "(?:all|some|no) rights reserved"),
     ("copyright", "copyright", "copyright(?: c)?(?: (?:19|20)[0-9]{2})+"),
     ("proprietary", "confidential", "(?:proprietary and confidential|confidential and proprietary)"),
-    ("no-redistribution", "redistribut", "(?:may|must) not be (?:copied|reproduced|redistributed)(?: or redistributed)?"),
+    ("no-redistribution", "not be", "(?:may|must) not be (?:copied|reproduced|redistributed)(?: or redistributed)?"),
     ("noai", "training", "(?:may|must) not be used (?:for|in) (?:the )?training"),
 )
 GRANT = "(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?"
@@ -178,7 +178,7 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     )
     # Each rule's and each phrase's text holds one of these.
     hint = r"(?i)licen[cs]|rights|copyright|creative|spdx|public|cc0|(?<!W)cc(?!W)|confidential|not".replace("W", WORD)
-    hint = hint.removesuffix("|not") + r"|not\W+be"
+    hint = hint.removesuffix("|not") + r"|not[\W_]+be"
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     text = F.coalesce(F.col("text"), F.lit(""))
     cut = F.regexp_extract_all(F.translate(text, upper, upper.lower()), F.lit(WORD + "+"), F.lit(0))

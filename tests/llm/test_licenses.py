@@ -56,3 +56,41 @@ def test_there_are_hundreds_of_rules_and_no_documents_are_no_rows(spark):
     assert len(licenses.rules()) > 300
     assert all(re.compile(pattern) for _, _, pattern, _ in licenses.rules())
     assert licenses.find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def variants(pattern) -> list[str]:
+    """A text for every alternative of a parsed pattern, the others at their first."""
+    parts = []
+    for kind, value in pattern:
+        match str(kind):
+            case "LITERAL":
+                parts.append([chr(value)])
+            case "IN":
+                parts.append([chr(v if str(k) == "LITERAL" else v[0]) for k, v in value])
+            case "MAX_REPEAT":
+                parts.append([v * max(value[0], 1) for v in variants(value[2])] + [""] * (value[0] == 0))
+            case "SUBPATTERN":
+                parts.append(variants(value[3]))
+            case "BRANCH":
+                parts.append([v for branch in value[1] for v in variants(branch)])
+            case "ASSERT":
+                parts.append([""])
+            case _:
+                raise ValueError(kind)
+    first = [p[0] for p in parts]
+    return ["".join(first)] + ["".join([*first[:i], v, *first[i + 1 :]]) for i, p in enumerate(parts) for v in p[1:]]
+
+
+def test_every_match_of_a_rule_holds_its_keyword():
+    for _, keyword, pattern, _ in licenses.rules():
+        for text in variants(re._parser.parse(pattern)):
+            assert re.fullmatch(pattern.removeprefix("(?<= )").removesuffix("(?= )"), text)
+            assert keyword in text, (keyword, text)
+
+
+def test_notices_are_found_without_other_keywords(spark):
+    texts = {"It may not be copied.": "no-redistribution", "must not be\nreproduced": "no-redistribution",
+             "CreativeML Open RAIL-M License": "openrail", "the Expat License": "mit"}
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: [n["label"] for n in r["notices"]] for r in licenses.find_licenses(df).collect()}
+    assert found == {i: [label] for i, label in enumerate(texts.values())}
