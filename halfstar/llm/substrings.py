@@ -1,8 +1,8 @@
-"""Byte strings that an earlier document already has, found by doubling prefix ranks.
+"""Byte strings that an earlier document already has, found by hashes in two steps.
 
-As in building a suffix array by doubling, positions are ranked by a short prefix first, those
-whose prefix no other document has drop out, and the rest are ranked by longer ones until the
-wanted length is reached. Two things keep this small on a large corpus. The first ranking only
+Positions are matched by a hash of a short prefix first, and those whose prefix no other
+document has drop out. Around the rest, all strings of the wanted length are compared by a
+rolling hash. Two things keep this small on a large corpus. The first step only
 takes marked positions, chosen by their own bytes so that every string of the wanted length
 holds one at the same place wherever it occurs. And what one task sees twice is settled there:
 a passage that very many documents share goes on once per task, not once per document.
