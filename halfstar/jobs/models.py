@@ -200,52 +200,53 @@ def mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per movie after the global mean."""
-    return study(spark, data_dir).fitted(0.0, 1).effect_table(0, 0.0)
+    return study(spark, data_dir).fitted([0.0], 1).effect_table(0, 0.0)
 
 
 def user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per user after the mean and the movie effect."""
-    return study(spark, data_dir).fitted(0.0, 2).effect_table(1, 0.0)
+    return study(spark, data_dir).fitted([0.0], 2).effect_table(1, 0.0)
 
 
 def month_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per rating month after the mean, movie and user effects."""
-    return study(spark, data_dir).fitted(0.0, 3).effect_table(2, 0.0)
+    return study(spark, data_dir).fitted([0.0], 3).effect_table(2, 0.0)
 
 
 def weekday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per rating weekday after the earlier stages."""
-    return study(spark, data_dir).fitted(0.0, 4).effect_table(3, 0.0)
+    return study(spark, data_dir).fitted([0.0], 4).effect_table(3, 0.0)
 
 
 def release_year_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per release year after the earlier stages."""
-    return study(spark, data_dir).fitted(0.0, 5).effect_table(4, 0.0)
+    return study(spark, data_dir).fitted([0.0], 5).effect_table(4, 0.0)
 
 
 def years_lapsed_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per age of the movie when rated, after the earlier stages."""
-    return study(spark, data_dir).fitted(0.0, 6).effect_table(5, 0.0)
+    return study(spark, data_dir).fitted([0.0], 6).effect_table(5, 0.0)
 
 
 def genre_score_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual per rounded genre score after the earlier stages."""
-    return study(spark, data_dir).fitted(0.0, 7).effect_table(6, 0.0)
+    return study(spark, data_dir).fitted([0.0], 7).effect_table(6, 0.0)
 
 
 def regularized_effects(spark: SparkSession, data_dir: str, lam: float | None = None) -> DataFrame:
     """All seven stages at one shared penalty (default: the tuned one), stacked."""
     s = study(spark, data_dir)
-    lam = s.best_lam if lam is None else float(lam)
-    if lam is None:  # no penalty could be scored
+    if lam is not None:
+        return s.fitted([float(lam)]).stacked(float(lam))
+    if s.best_lam is None:  # no penalty could be scored
         return spark.createDataFrame([], MODEL_SCHEMA)
-    return s.fitted(lam).stacked(lam)
+    return s.final.stacked(s.best_lam)
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows scored by the full seven-stage model at penalty 0."""
     s = study(spark, data_dir)
-    return s.plain.predict(s.validation(), 0.0).select("user_id", "movie_id", "rating", "pred")
+    return s.fitted([0.0]).predict(s.validation(), 0.0).select("user_id", "movie_id", "rating", "pred")
 
 
 def additive_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +277,7 @@ def effects_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = study(spark, data_dir)
     s.sweep()
-    s.tuned
+    s.final
     return s.effects_report()
 
 
@@ -329,5 +330,5 @@ def rating_study(spark: SparkSession, data_dir: str) -> DataFrame:
     s.genre_stats()
     s.exploded()
     s.sweep()
-    s.tuned
+    s.final
     return s.leaderboard()

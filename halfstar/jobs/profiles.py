@@ -341,7 +341,7 @@ def user_id_shares_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _effect_trend(spark, data_dir, stage: int, log10: bool = False, small: int | None = None) -> DataFrame:
     s = study(spark, data_dir)
-    model = s.fitted(0.0, stage + 1)
+    model = s.fitted([0.0], stage + 1)
     key = model.stages[stage][1]
     table = model.effect_table(stage, 0.0)
     if small is None:

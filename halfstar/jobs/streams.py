@@ -124,7 +124,7 @@ def stream_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rating_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good delivered line scored by the tuned additive model."""
     s = study(spark, data_dir)
-    s.tuned
+    s.final
     s.genre_scores()
     out = _run(
         spark, data_dir,

@@ -15,6 +15,7 @@ run time. After a shuffled join the residual table itself is materialized too.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -49,6 +50,11 @@ def _lam_tag(lam: float) -> str:
     return f"{lam:g}".replace(".", "_").replace("-", "m")
 
 
+def _contents(*parts) -> str:
+    """Short hash of what decides a table's columns and rows, to tell tables apart by name."""
+    return hashlib.sha1(repr(parts).encode()).hexdigest()[:8]
+
+
 def effect_col(lam: float) -> str:
     return f"effect_{_lam_tag(lam)}"
 
@@ -170,8 +176,10 @@ def fit_effects(
     calendar-like keys are left, the rows are added up by those keys and the last stages run on
     that small table, with the same result.
 
-    ``materialize(name, df)`` writes and re-reads a table; names are ``effects_<stage>`` for
-    effect tables and ``residuals_<stage>`` for the residuals where they are written.
+    ``materialize(name, df)`` writes and re-reads a table. A name stands for one content: besides
+    the stage it has a hash of the label, the penalties, the keys fitted so far and, for
+    residuals, the keys still to come. So fits of any length over the same rows can share their
+    tables, in any order; the caller keeps those of other rows apart.
     """
     lambdas = [float(x) for x in lambdas]
     mu = global_mean(train, label) if mu is None else mu
@@ -187,7 +195,8 @@ def fit_effects(
         table = sums.select(
             key, "n", *[(F.col(resid_col(lam)) / (F.col("n") + F.lit(lam))).alias(effect_col(lam)) for lam in lambdas]
         )
-        table = materialize(f"effects_{name}", table)
+        fitted = label, lambdas, keys[: i + 1]
+        table = materialize(f"effects_{name}_{_contents(*fitted)}", table)
         model.tables.append(table)
         rest = [k for k in keys[i + 1 :] if k != key]
         if not rest:
@@ -199,9 +208,10 @@ def fit_effects(
             "n",
             *[(F.col(resid_col(lam)) - F.col("n") * F.col(effect_col(lam))).alias(resid_col(lam)) for lam in lambdas],
         )
+        residuals = f"residuals_{name}_{_contents(*fitted, rest)}"
         if not added_up and FEW_VALUED.issuperset(rest):
             state = state.groupBy(*dict.fromkeys(rest)).agg(F.sum("n").alias("n"), *[F.sum(r).alias(r) for r in resids])
-            state, added_up = materialize(f"residuals_{name}", state), True
+            state, added_up = materialize(residuals, state), True
         elif not small:
-            state = materialize(f"residuals_{name}", state)
+            state = materialize(residuals, state)
     return model

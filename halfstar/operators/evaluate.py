@@ -22,22 +22,16 @@ def rmse_columns(df: DataFrame, preds: Sequence[str], label: str = "rating") ->
             F.count(p).alias(f"c{i}"),
         ]
     totals = df.agg(*aggs)
-    parts = [
-        totals.select(
+    scored = [
+        F.struct(
             F.lit(p).alias("pred_col"),
-            F.when(
-                (F.col(f"c{i}") == F.col("n")) & (F.col("n") > 0),
-                F.sqrt(F.col(f"ss{i}") / F.col(f"c{i}")),
-            ).alias("rmse"),
+            F.when((F.col(f"c{i}") == F.col("n")) & (F.col("n") > 0), F.sqrt(F.col(f"ss{i}") / F.col(f"c{i}"))).alias("rmse"),
             F.col("n").cast("bigint").alias("n"),
             F.col(f"c{i}").cast("bigint").alias("n_scored"),
         )
         for i, p in enumerate(preds)
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return totals.select(F.inline(F.array(*scored)))
 
 
 def rmse(df: DataFrame, pred: str = "pred", label: str = "rating") -> DataFrame:

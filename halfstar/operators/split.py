@@ -70,7 +70,7 @@ def stratified_sample(
         [(int(s), int(q)) for s, q in quotas.items() if q > 0], "stratum int, k bigint"
     )
     cut = kth_rows(
-        keyed, ["stratum"], ["__key", user, item], ranks, proxy=_order_proxy(F.col("__key"))
+        keyed, ["stratum"], ["__key", user, item], ranks, proxy=_order_proxy(F.col("__key")), bounds=(0, 2**52)
     ).collect()
     # Held out: rows at or before the stratum's boundary row in (key, user, item) order.
     held = F.lit(False)

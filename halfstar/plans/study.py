@@ -16,7 +16,8 @@ resumes from the last committed stage.
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,22 +67,22 @@ class Study:
         )
 
     def validation_marked(self) -> DataFrame:
-        """Usable ratings with ``stratum``, ``held_out``, ``user_seen`` and ``item_seen``."""
+        """Usable ratings with ``stratum``, ``held_out``, ``user_seen``, ``item_seen`` and ``split``.
+
+        Cold held-out rows return to training. The partitions ``split=training`` and
+        ``split=validation`` are the two tables of the split.
+        """
 
         def build():
             sampled = split.stratified_sample(self.usable(), VALIDATION_P, VALIDATION_SEED)
-            return split.mark_warm(sampled)
+            warm = F.col("held_out") & F.col("user_seen") & F.col("item_seen")
+            return split.mark_warm(sampled).withColumn("split", F.when(warm, "validation").otherwise("training"))
 
-        return self.store.table("validation_sample", build)
+        return self.store.table("validation_split", build, partition_by=["split"])
 
     def split_rows(self) -> DataFrame:
-        """``(user_id, movie_id, rating, ts, split)``; cold held-out rows return to training."""
-        m = self.validation_marked()
-        warm = F.col("held_out") & F.col("user_seen") & F.col("item_seen")
-        return m.select(
-            "user_id", "movie_id", "rating", "ts",
-            F.when(warm, "validation").otherwise("training").alias("split"),
-        )
+        """``(user_id, movie_id, rating, ts, split)`` of all usable ratings."""
+        return self.validation_marked().select("user_id", "movie_id", "rating", "ts", "split")
 
     def training_rows(self) -> DataFrame:
         return self.split_rows().where(F.col("split") == "training")
@@ -108,9 +109,7 @@ class Study:
             per_movie = features.movie_features(self.movies(), self.genre_scores())
             return features.feature_rows(self.split_rows(), per_movie)
 
-        if not self.store.has("features"):
-            self.store.write("features", build(), partition_by=["split"])
-        return self.store.read("features").select(*SPLIT_COLUMNS)
+        return self.store.table("features", build, partition_by=["split"]).select(*SPLIT_COLUMNS)
 
     def training(self) -> DataFrame:
         return self.features().where(F.col("split") == "training")
@@ -135,24 +134,17 @@ class Study:
         ).first()
         return row.mu
 
-    def fitted(self, lam: float, upto: int | None = None) -> effects.EffectsModel:
-        """The first ``upto`` stages (default: all) fitted on all training rows with one penalty.
+    def fitted(self, lambdas: Sequence[float], upto: int | None = None) -> effects.EffectsModel:
+        """The first ``upto`` stages (default: all) fitted on all training rows, each penalty by itself.
 
         Effect tables are written, so a longer fit takes up those of a shorter one.
         """
-        return effects.fit_effects(
-            self.training(), [lam], effects.STAGES[:upto], self._materializer(f"fit_{lam:g}_"), mu=self.mu
-        )
-
-    @cached_property
-    def plain(self) -> effects.EffectsModel:
-        """All seven stages without a penalty."""
-        return self.fitted(0.0)
+        return effects.fit_effects(self.training(), lambdas, effects.STAGES[:upto], self._materializer("fit_"), mu=self.mu)
 
     @cached_property
-    def tuned(self) -> effects.EffectsModel | None:
-        """All seven stages with the best penalty; None if no penalty could be scored."""
-        return None if self.best_lam is None else self.fitted(self.best_lam)
+    def final(self) -> effects.EffectsModel:
+        """All seven stages without a penalty and, if one could be scored, with the best penalty."""
+        return self.fitted([0.0] if self.best_lam is None else [0.0, self.best_lam])
 
     def tuning(self) -> DataFrame:
         """Training feature rows split into ``tuning_fit`` and ``tuning_test``; cold rows dropped."""
@@ -210,24 +202,18 @@ class Study:
 
         def build():
             n_stages = len(effects.STAGES)
-            models = [(0.0, self.plain, range(n_stages + 1))]
-            if self.tuned is not None:
-                models.append((self.best_lam, self.tuned, [n_stages]))
-            parts = []
-            for lam, model, prefixes in models:
-                first = 1 if model is self.plain else n_stages + 2
-                cols = {f"p{first + i}": model.prediction(lam, k) for i, k in enumerate(prefixes)}
-                scored = model.with_effects(self.validation(), [lam])
-                preds = scored.select("rating", *[c.alias(name) for name, c in cols.items()])
-                parts.append(evaluate.rmse_columns(preds, list(cols)).withColumn("lam", F.lit(lam)))
+            model = self.final
+            preds = [model.prediction(0.0, k) for k in range(n_stages + 1)]
+            best = F.lit(None).cast("double") if self.best_lam is None else F.lit(self.best_lam)
+            preds.append(best if self.best_lam is None else model.prediction(self.best_lam, n_stages))
+            names = [f"p{i}" for i in range(1, len(preds) + 1)]
+            scored = model.with_effects(self.validation(), model.lambdas)
+            scores = evaluate.rmse_columns(scored.select("rating", *[c.alias(name) for c, name in zip(preds, names)]), names)
             step = F.regexp_extract("pred_col", r"p(\d+)", 1).cast("int")
-            names = F.array(*[F.lit(n) for n in [*MODEL_NAMES, "regularized"]])
-            if self.tuned is None:  # nothing was scored with a penalty
-                none = F.lit(None).cast("double")
-                unscored = self.validation().agg(F.count("*").alias("n"))
-                parts.append(unscored.select(F.lit(f"p{n_stages + 2}").alias("pred_col"), none.alias("rmse"), "n", F.lit(0).cast("bigint").alias("n_scored"), none.alias("lam")))
-            return reduce(DataFrame.unionByName, parts).select(
-                step.alias("step"), F.element_at(names, step).alias("model"), "lam", "rmse", "n", "n_scored"
+            models = F.array(*[F.lit(n) for n in [*MODEL_NAMES, "regularized"]])
+            return scores.select(
+                step.alias("step"), F.element_at(models, step).alias("model"),
+                F.when(step <= n_stages + 1, 0.0).otherwise(best).alias("lam"), "rmse", "n", "n_scored",
             )
 
         return self.store.table("effects_report", build)

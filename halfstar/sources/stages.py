@@ -131,8 +131,8 @@ class StageStore:
             raise FileNotFoundError(f"stage {name!r} has not been written under {self.root}")
         return self.spark.read.parquet(path)
 
-    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def table(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
         """The committed stage ``name``; builds and writes it first if no attempt committed."""
         if not self.has(name):
-            self.write(name, build())
+            self.write(name, build(), partition_by)
         return self.read(name)
