@@ -46,7 +46,7 @@ def checkpointed(name: str, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _lam_tag(lam: float) -> str:
+def tag(lam: float) -> str:
     return f"{lam:g}".replace(".", "_").replace("-", "m")
 
 
@@ -56,11 +56,11 @@ def _contents(*parts) -> str:
 
 
 def effect_col(lam: float) -> str:
-    return f"effect_{_lam_tag(lam)}"
+    return f"effect_{tag(lam)}"
 
 
 def resid_col(lam: float) -> str:
-    return f"resid_{_lam_tag(lam)}"
+    return f"resid_{tag(lam)}"
 
 
 def global_mean(train: DataFrame, label: str = "rating") -> float:
@@ -74,17 +74,19 @@ def attach_effects(
     key: str,
     columns: Sequence[str],
     broadcast_bytes: int = BROADCAST_BYTES,
+    by: Sequence[str] = (),
 ) -> tuple[DataFrame, bool]:
-    """Left-joins effect ``columns`` of ``table`` onto ``rows`` on ``key``, NULL matching NULL.
+    """Left-joins effect ``columns`` of ``table`` onto ``rows`` on ``by`` and ``key``, NULL matching NULL in ``key``.
 
     Returns the joined rows and whether the table went out as a broadcast. ``table`` must
     be materialized, so counting it is cheap.
     """
-    t = table.select(F.col(key).alias("__k"), *columns)
-    small = table.count() * (16 + 8 * len(columns)) <= broadcast_bytes
+    t = table.select(F.col(key).alias("__k"), *[F.col(c).alias(f"__{c}") for c in by], *columns)
+    small = table.count() * (16 + 8 * (len(columns) + len(by))) <= broadcast_bytes
     if small:
         t = F.broadcast(t)
-    joined = rows.join(t, F.col(key).eqNullSafe(F.col("__k")), "left").drop("__k")
+    same = [F.col(c) == F.col(f"__{c}") for c in by]
+    joined = rows.join(t, [F.col(key).eqNullSafe(F.col("__k")), *same], "left").drop("__k", *[f"__{c}" for c in by])
     return joined, small
 
 
@@ -101,6 +103,7 @@ class EffectsModel:
     stages: list[tuple[str, str]]
     tables: list[DataFrame] = field(default_factory=list)
     broadcast_bytes: int = BROADCAST_BYTES
+    by: Sequence[str] = ()
 
     def effect_table(self, stage: int, lam: float) -> DataFrame:
         """``(key, n, effect)`` of 0-based ``stage`` at penalty ``lam``."""
@@ -132,9 +135,9 @@ class EffectsModel:
         out = rows
         for i in range(upto):
             key = self.stages[i][1]
-            cols = [F.col(effect_col(lam)).alias(f"e{i}_{_lam_tag(lam)}") for lam in lambdas]
-            t = self.tables[i].select(key, *cols)
-            out, _ = attach_effects(out, t, key, t.columns[1:], self.broadcast_bytes)
+            cols = [F.col(effect_col(lam)).alias(f"e{i}_{tag(lam)}") for lam in lambdas]
+            t = self.tables[i].select(*self.by, key, *cols)
+            out, _ = attach_effects(out, t, key, t.columns[len(self.by) + 1 :], self.broadcast_bytes, self.by)
         return out
 
     def predict(
@@ -148,14 +151,14 @@ class EffectsModel:
         upto = len(self.stages) if upto is None else upto
         joined = self.with_effects(rows, [lam], upto)
         return joined.withColumn("pred", self.prediction(lam, upto, unseen)).drop(
-            *[f"e{i}_{_lam_tag(lam)}" for i in range(upto)]
+            *[f"e{i}_{tag(lam)}" for i in range(upto)]
         )
 
     def prediction(self, lam: float, upto: int, unseen: str = "null") -> Column:
         """Column expression over ``with_effects`` output: ``mu`` plus the first ``upto``."""
         total: Column = F.lit(self.mu)
         for i in range(upto):
-            e = F.col(f"e{i}_{_lam_tag(lam)}")
+            e = F.col(f"e{i}_{tag(lam)}")
             total = total + (F.coalesce(e, F.lit(0.0)) if unseen == "zero" else e)
         return total
 
@@ -168,6 +171,7 @@ def fit_effects(
     label: str = "rating",
     broadcast_bytes: int = BROADCAST_BYTES,
     mu: float | None = None,
+    by: Sequence[str] = (),
 ) -> EffectsModel:
     """Fits the sequential additive model for every penalty in ``lambdas`` at once.
 
@@ -176,6 +180,9 @@ def fit_effects(
     calendar-like keys are left, the rows are added up by those keys and the last stages run on
     that small table, with the same result.
 
+    Rows that differ in the columns ``by`` get models of their own, all fitted in the same passes.
+    They share ``mu``; take away the models' own means beforehand.
+
     ``materialize(name, df)`` writes and re-reads a table. A name stands for one content: besides
     the stage it has a hash of the label, the penalties, the keys fitted so far and, for
     residuals, the keys still to come. So fits of any length over the same rows can share their
@@ -186,31 +193,31 @@ def fit_effects(
     keys = [k for _, k in stages]
     resids = [resid_col(lam) for lam in lambdas]
     state = train.select(
-        *dict.fromkeys(keys), F.lit(1).cast("bigint").alias("n"), *[(F.col(label) - F.lit(mu)).alias(r) for r in resids]
+        *by, *dict.fromkeys(keys), F.lit(1).cast("bigint").alias("n"), *[(F.col(label) - F.lit(mu)).alias(r) for r in resids]
     )
     added_up = False
-    model = EffectsModel(mu, lambdas, list(stages), [], broadcast_bytes)
+    model = EffectsModel(mu, lambdas, list(stages), [], broadcast_bytes, by)
     for i, (name, key) in enumerate(stages):
-        sums = state.groupBy(key).agg(F.sum("n").alias("n"), *[F.sum(r).alias(r) for r in resids])
+        sums = state.groupBy(*by, key).agg(F.sum("n").alias("n"), *[F.sum(r).alias(r) for r in resids])
         table = sums.select(
-            key, "n", *[(F.col(resid_col(lam)) / (F.col("n") + F.lit(lam))).alias(effect_col(lam)) for lam in lambdas]
+            *by, key, "n", *[(F.col(resid_col(lam)) / (F.col("n") + F.lit(lam))).alias(effect_col(lam)) for lam in lambdas]
         )
-        fitted = label, lambdas, keys[: i + 1]
+        fitted = label, lambdas, *by, keys[: i + 1]
         table = materialize(f"effects_{name}_{_contents(*fitted)}", table)
         model.tables.append(table)
         rest = [k for k in keys[i + 1 :] if k != key]
         if not rest:
             break
-        effects = table.select(key, *[effect_col(lam) for lam in lambdas])
-        joined, small = attach_effects(state, effects, key, effects.columns[1:], broadcast_bytes)
+        joined, small = attach_effects(state, table, key, [effect_col(lam) for lam in lambdas], broadcast_bytes, by)
         state = joined.select(
+            *by,
             *dict.fromkeys(rest),
             "n",
             *[(F.col(resid_col(lam)) - F.col("n") * F.col(effect_col(lam))).alias(resid_col(lam)) for lam in lambdas],
         )
         residuals = f"residuals_{name}_{_contents(*fitted, rest)}"
         if not added_up and FEW_VALUED.issuperset(rest):
-            state = state.groupBy(*dict.fromkeys(rest)).agg(F.sum("n").alias("n"), *[F.sum(r).alias(r) for r in resids])
+            state = state.groupBy(*by, *dict.fromkeys(rest)).agg(F.sum("n").alias("n"), *[F.sum(r).alias(r) for r in resids])
             state, added_up = materialize(residuals, state), True
         elif not small:
             state = materialize(residuals, state)

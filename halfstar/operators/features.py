@@ -9,6 +9,8 @@ learned on training rows only, so validation ratings never leak into it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,40 +49,41 @@ def movie_pieces(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", genre_pieces("genres").alias("pieces"))
 
 
-def genre_statistics(training: DataFrame, movies: DataFrame) -> DataFrame:
-    """``(genre, avg_rating, n)`` over training ratings, a rating counting once per piece.
+def genre_statistics(training: DataFrame, movies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, genre, avg_rating, n)`` over training ratings, a rating counting once per piece.
 
     A movie absent from the catalogue, or with NULL genres, contributes one NULL piece.
     """
-    per_movie = training.groupBy("movie_id").agg(
+    per_movie = training.groupBy(*by, "movie_id").agg(
         F.sum("rating").alias("s"), F.count(F.lit(1)).alias("c")
     )
     exploded = per_movie.join(movie_pieces(movies), "movie_id", "left").select(
-        "s", "c", F.explode_outer("pieces").alias("genre")
+        *by, "s", "c", F.explode_outer("pieces").alias("genre")
     )
-    return exploded.groupBy("genre").agg(
+    return exploded.groupBy(*by, "genre").agg(
         (F.sum("s") / F.sum("c")).alias("avg_rating"), F.sum("c").cast("bigint").alias("n")
     )
 
 
-def movie_genre_scores(training: DataFrame, movies: DataFrame, stats: DataFrame) -> DataFrame:
-    """``(movie_id, genre_score)`` for every movie with training rows.
+def movie_genre_scores(training: DataFrame, movies: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, movie_id, genre_score)`` for every movie with training rows.
 
     The score is the largest genre mean among the movie's pieces, rounded to one decimal
     with an exact half to even. The genre statistics table has one row per distinct genre,
     so it is small next to the catalogue; Spark picks the join strategy at run time.
     """
-    rated = training.select("movie_id").distinct()
+    rated = training.select(*by, "movie_id").distinct()
     pieces = rated.join(movie_pieces(movies), "movie_id", "left").select(
-        "movie_id", F.explode_outer("pieces").alias("genre")
+        *by, "movie_id", F.explode_outer("pieces").alias("genre")
     )
-    s = stats.select(F.col("genre").alias("__g"), "avg_rating")
+    s = stats.select(*[F.col(c).alias(f"__{c}") for c in by], F.col("genre").alias("__g"), "avg_rating")
+    same = [F.col(c) == F.col(f"__{c}") for c in by]
     best = (
-        pieces.join(s, F.col("genre").eqNullSafe(F.col("__g")), "left")
-        .groupBy("movie_id")
+        pieces.join(s, [F.col("genre").eqNullSafe(F.col("__g")), *same], "left")
+        .groupBy(*by, "movie_id")
         .agg(F.max("avg_rating").alias("best"))
     )
-    return best.select("movie_id", F.bround("best", 1).alias("genre_score"))
+    return best.select(*by, "movie_id", F.bround("best", 1).alias("genre_score"))
 
 
 def movie_features(movies: DataFrame, scores: DataFrame) -> DataFrame:
