@@ -9,6 +9,8 @@ functions; no text leaves Spark's own engine and nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,23 +115,48 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _pass(items: Column, state: Column, kinds: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """One pass over ``items`` in which ``step(state, item)`` gives the next state and a list to keep; all kept items.
+
+    Adding to a list copies it. So as many items as the root of their number make a list of
+    their own, and only these lists are put into a longer one.
+    """
+
+    def cut(own: Column) -> Column:
+        some = F.ceil(F.sqrt(F.size(own))).cast("int") + 1
+        return F.transform(F.sequence(F.lit(0), F.size(own), some), lambda i: F.slice(own, i + 1, some))
+
+    # As a variable of a function, the list is worked out once, not for every part.
+    parts = F.get(F.transform(F.array(items), cut), F.lit(0))
+
+    def add(done: Column, item: Column) -> Column:
+        after, new = step(done["state"], item)
+        return F.struct(after.alias("state"), F.concat(done["kept"], new).alias("kept"))
+
+    def part(done: Column, own: Column) -> Column:
+        inner = F.aggregate(own, F.struct(done["state"].alias("state"), F.array().cast(f"array<{kinds}>").alias("kept")), add)
+        joined = F.transform(F.array(inner), lambda one: F.struct(one["state"].alias("state"), F.concat(done["kept"], F.array(one["kept"])).alias("kept")))
+        return F.get(joined, F.lit(0))
+
+    start = F.struct(state.alias("state"), F.array().cast(f"array<array<{kinds}>>").alias("kept"))
+    return F.aggregate(parts, start, part, lambda done: F.flatten(done["kept"]))
+
+
 def _places(words: Column, pattern: Column) -> Column:
     """(first word, end word) of every match of a pattern in ``" word word ... "``."""
     between, found = F.split(words, pattern, -1), F.regexp_extract_all(words, pattern, F.lit(0))
-    start = F.struct(F.lit(-1).cast("long").alias("at"), F.array().cast("array<struct<first:bigint,end:bigint>>").alias("spans"))
 
-    def step(done: Column, pair: Column) -> Column:
-        first = done["at"] + _spaces(pair["between"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        first = at + _spaces(pair["between"])
         end = first + _spaces(pair["found"]) + 1
-        span = F.struct(first.alias("first"), end.alias("end"))
-        return F.struct((end - 1).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return end - 1, F.array(F.struct(first.alias("first"), end.alias("end")))
 
     pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("between"), found.alias("found"))
-    return F.aggregate(pairs, start, step, lambda done: done["spans"])
+    return _pass(pairs, F.lit(-1).cast("long"), "struct<first:bigint,end:bigint>", step)
 
 
 def _uncovered(spans: Column) -> Column:
-    """Spans that do not lie within another one of the same or a better tier, in linear time.
+    """Spans that do not lie within another one of the same or a better tier, in one pass.
 
     Sorted by first word and then longest first, a span lies within an earlier one if that
     one's end is not before its own.
@@ -142,20 +169,18 @@ def _uncovered(spans: Column) -> Column:
             ),
         )
     )
-    kinds = "array<struct<first:bigint,end:bigint,tier:int,label:string>>"
+    kinds = "struct<first:bigint,end:bigint,tier:int,label:string>"
     tiers = range(len(CONFIDENCE))
-    start = F.struct(*(F.lit(-1).cast("long").alias(f"end{t}") for t in tiers), F.array().cast(kinds).alias("kept"))
+    start = F.struct(*(F.lit(-1).cast("long").alias(f"end{t}") for t in tiers))
 
-    def step(done: Column, s: Column) -> Column:
+    def step(done: Column, s: Column) -> tuple[Column, Column]:
         end = -s["minus_end"]
         reach = F.greatest(*(F.when(s["tier"] >= t, done[f"end{t}"]).otherwise(F.lit(-1)) for t in tiers))
         span = F.struct(s["first"].alias("first"), end.alias("end"), s["tier"].alias("tier"), s["label"].alias("label"))
-        return F.struct(
-            *(F.when(s["tier"] == t, F.greatest(done[f"end{t}"], end)).otherwise(done[f"end{t}"]).alias(f"end{t}") for t in tiers),
-            F.when(end > reach, F.concat(done["kept"], F.array(span))).otherwise(done["kept"]).alias("kept"),
-        )
+        after = F.struct(*(F.when(s["tier"] == t, F.greatest(done[f"end{t}"], end)).otherwise(done[f"end{t}"]).alias(f"end{t}") for t in tiers))
+        return after, F.when(end > reach, F.array(span)).otherwise(F.array().cast(f"array<{kinds}>"))
 
-    return F.aggregate(ordered, start, step, lambda done: done["kept"])
+    return _pass(ordered, start, kinds, step)
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:

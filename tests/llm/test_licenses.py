@@ -94,3 +94,9 @@ def test_notices_are_found_without_other_keywords(spark):
     df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     found = {r["doc_id"]: [n["label"] for n in r["notices"]] for r in licenses.find_licenses(df).collect()}
     assert found == {i: [label] for i, label in enumerate(texts.values())}
+
+
+def test_very_many_notices(spark):
+    df = spark.createDataFrame([(1, "the MIT License. " * 100_000)], "doc_id long, text string")
+    notices = licenses.find_licenses(df).first()["notices"]
+    assert [n["first"] for n in notices] == [*range(1, 300_000, 3)]
