@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ from halfstar.llm.common import settled
 LENGTH, PREFIX = 50, 16
 #: Bytes of text whose marked positions meet in one group of ranks.
 GROUP_BYTES = 16 << 20
-#: Bytes of text that a task works on at once.
+#: Bytes of text that a task works on at once, and positions whose surroundings it holds at once.
 CHUNK_BYTES = 4 << 20
+POSITIONS = 1 << 18
 
 _TIMES = 0x9E3779B97F4A7C15
 _UNDO = pow(_TIMES, -1, 2**64)
@@ -196,17 +198,27 @@ def repeated_spans(positions: DataFrame, groups: int, length: int, prefix: int)
     ``positions``: doc, data and places, a list of those from ``shared_positions``.
     """
     reach = length - prefix
-    names = ["group", "known", "docs", "places", "left", "right", "around"]
-    around = np.arange(reach + length)
+    names = ["group", "known", "docs", "places", "more", "left", "right", "around"]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, rows in enumerate(chunks(batches)):
-            parts = []
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        parts, size = [], 0
+        for rows in chunks(batches):
             for doc, data, places in rows:
-                at = np.unique(np.array(places, np.int64))
-                at = at[at <= len(data) - prefix]  # some may be of another text with this id
-                padded = np.frombuffer(bytes(reach) + data + bytes(length), np.uint8)
-                parts.append((np.full(len(at), doc), at, np.minimum(at, reach), np.minimum(len(data) - at, length), padded[at[:, None] + around]))
+                every = np.unique(np.array(places, np.int64))
+                every = every[every <= len(data) - prefix]  # some may be of another text with this id
+                around = sliding_window_view(np.frombuffer(bytes(reach) + data + bytes(length), np.uint8), reach + length)
+                for start in range(0, len(every), POSITIONS):
+                    at = every[start : start + POSITIONS]
+                    parts.append((np.full(len(at), doc), at, np.minimum(at, reach), np.minimum(len(data) - at, length), around[at]))
+                    size += len(at)
+                    if size >= POSITIONS:
+                        yield parts
+                        parts, size = [], 0
+        if size:
+            yield parts
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn, parts in enumerate(surroundings(batches)):
             docs, at, left, right, bytes_around = (np.concatenate([part[i] for part in parts]) for i in range(5))
             # Surroundings that a smaller document of this chunk has are settled as a whole.
             columns = np.ascontiguousarray(bytes_around.T)
@@ -218,35 +230,42 @@ def repeated_spans(positions: DataFrame, groups: int, length: int, prefix: int)
             least[order] = np.repeat(np.minimum.reduceat(docs[order], first), np.diff(first, append=len(order)))
             known = least < docs
             known &= left + right >= length
+            # In a repetitive text, places close together have equal surroundings, and their spans join.
+            new = (np.diff(docs) != 0) | (np.diff(key) != 0) | (np.diff(at) > length)
+            head = np.flatnonzero(np.concatenate([[True], new]))
+            more = at[np.append(head[1:], len(at)) - 1] - at[head]
+            docs, at, left, right, known, bytes_around = (values[head] for values in (docs, at, left, right, known, bytes_around))
+            columns = columns[:, head]
             rank = mixed(weighed(columns[reach : reach + prefix], powers(_TIMES, prefix)))
             group = np.where(known, U64(turn % groups), rank % U64(groups))
             made = []
             for settled in (True, False):
                 for g in np.unique(group[known == settled]):
                     part = np.flatnonzero((known == settled) & (group == g))
-                    values = docs[part], at[part].astype(np.uint32), left[part].astype(np.uint8), right[part].astype(np.uint8)
+                    values = docs[part], at[part].astype(np.uint32), more[part].astype(np.uint32), left[part].astype(np.uint8), right[part].astype(np.uint8)
                     # Texts pack to half their size here, which the shuffle's quick compression doesn't reach.
                     packed = b"" if settled else pa.compress(bytes_around[part].tobytes(), "zstd", asbytes=True)
                     made.append((int(g), settled, *(v.tobytes() for v in values), packed))
-            kinds = (pa.int64(), pa.bool_(), *[pa.binary()] * 5)
+            kinds = (pa.int64(), pa.bool_(), *[pa.binary()] * 6)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*made), kinds)], names)
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for known, part in rows.groupby("known"):
             docs, at = join(part.docs, np.int64), join(part.places, np.uint32).astype(np.int64)
+            more = join(part.more, np.uint32)
             left, right = join(part.left, np.uint8).astype(np.int64), join(part.right, np.uint8).astype(np.int64)
             if known:
-                found.append((docs, at - left, at + right))
+                found.append((docs, at - left, at + right + more))
                 continue
             sizes = [len(d) // 8 * (reach + length) for d in part.docs]
             packed = [pa.decompress(a, n, "zstd", asbytes=True) for a, n in zip(part.around, sizes)]
             first, last = covered(join(packed, np.uint8).reshape(-1, reach + length), docs, left, right, length, prefix)
             some = last >= 0
-            found.append((docs[some], (at - reach + first)[some], (at - reach + last + length)[some]))
+            found.append((docs[some], (at - reach + first)[some], (at - reach + last + length + more)[some]))
         return pd.DataFrame({name: np.concatenate([part[i] for part in found]) for i, name in enumerate(("doc", "first", "end"))})
 
-    dealt = positions.mapInArrow(cut, "group long, known boolean, docs binary, places binary, left binary, right binary, around binary")
+    dealt = positions.mapInArrow(cut, "group long, known boolean, docs binary, places binary, more binary, left binary, right binary, around binary")
     return dealt.groupBy("group").applyInPandas(meet, "doc long, first int, end int")
 
 

@@ -54,3 +54,11 @@ def test_every_string_holds_a_marked_position():
     data = np.frombuffer(random.Random(1).randbytes(3_000) + b"ab" * 500, np.uint8)
     at, _ = substrings.marked(data, 50, 16)
     assert all(((at >= p) & (at <= p + 34)).any() for p in range(len(data) - 49))
+
+
+def test_long_repetitive_texts(spark):
+    texts = ["a" * 4_000_000, "ab" * 500_000, "b" + "a" * 4_000_000, "x" * 49 + "ab" * 500_000]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in substrings.remove_repeats(df).collect()}
+    assert found[0][:2] == found[1][:2] == (0, 0)
+    assert found[2] == (4_000_000, 1, b"b") and found[3] == (1_000_000, 1, b"x" * 49)
