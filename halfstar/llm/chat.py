@@ -151,6 +151,10 @@ def value_of(tree: tuple) -> Callable[[dict], object]:
     return lambda names, a=parts[0], b=parts[1]: act(a(names), b(names))
 
 
+#: What marks in a template's output where the loss begins and ends; no written value is one of them.
+LEARN, SKIP = object(), object()
+
+
 def parse_template(source: str) -> list[tuple]:
     """The syntax tree: ``write``, ``for``, ``if`` and ``learn`` nodes, neighbouring constants joined."""
     pieces = iter(_PIECES.split(source))
@@ -225,7 +229,8 @@ def checked(tree: tuple, scope: frozenset[str]) -> tuple:
 def compile_template(source: str) -> Callable[[list[dict]], tuple[str, list[tuple[int, int]]]]:
     """A function that renders turns (dicts with ``role`` and ``text``).
 
-    It returns the text and the spans (first character, end) that the loss covers.
+    It returns the text and the spans (first character, end) that the loss covers. A ``learn``
+    block within another one adds nothing to it. A written truth value is True or False.
     """
 
     def closure(nodes: list[tuple]) -> Write:
@@ -240,7 +245,7 @@ def compile_template(source: str) -> Callable[[list[dict]], tuple[str, list[tupl
     def step(node: tuple) -> Write:
         if node[0] == "write":
             value = value_of(node[1])
-            return lambda names, out: out.append(value(names))
+            return lambda names, out: out.append(str(value(names)))
         if node[0] == "for":
             name, body = node[1], closure(node[2])
 
@@ -255,9 +260,9 @@ def compile_template(source: str) -> Callable[[list[dict]], tuple[str, list[tupl
         body = closure(node[1])
 
         def learn(names: dict, out: list) -> None:
-            out.append(True)
+            out.append(LEARN)
             body(names, out)
-            out.append(False)
+            out.append(SKIP)
 
         return learn
 
@@ -266,12 +271,16 @@ def compile_template(source: str) -> Callable[[list[dict]], tuple[str, list[tupl
     def render(turns: list[dict]) -> tuple[str, list[tuple[int, int]]]:
         out: list = []
         write({"turns": turns}, out)
-        texts, spans, at = [], [], 0
+        texts, spans, at, within = [], [], 0, 0
         for piece in out:
-            if piece is True:
-                spans.append((at, at))
-            elif piece is False:
-                spans[-1] = spans[-1][0], at
+            if piece is LEARN:
+                within += 1
+                if within == 1:
+                    spans.append((at, at))
+            elif piece is SKIP:
+                within -= 1
+                if not within:
+                    spans[-1] = spans[-1][0], at
             else:
                 texts.append(piece)
                 at += len(piece)

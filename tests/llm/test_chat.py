@@ -54,3 +54,9 @@ def test_odd_conversations(spark):
     assert found[1]["turns_sha256"] == chat.sha256("\n### x\n" * 2 + "assistant\n\n")
     assert found[1]["loss_sha256"] == chat.sha256("") and found[2]["formatted_chars"] > 300_000
     assert chat.format_conversations(df.limit(0)).count() == 0
+
+
+def test_truth_values_are_text_and_inner_learn_blocks_add_nothing():
+    render = lambda source: chat.compile_template(source)([{"role": "user", "text": "b"}])
+    assert render("{% for t in turns %}{{ t.role == 'user' }}{{ t.role == 'x' }}{% end %}") == ("TrueFalse", [])
+    assert render("{% learn %}a{% for t in turns %}{% learn %}{{ t.text }}{% end %}{% end %}c{% end %}") == ("abc", [(0, 3)])
