@@ -214,7 +214,7 @@ def link_embeddings(embeddings: DataFrame, linked: float = LINKED) -> DataFrame:
     sets = settled(known.groupBy("label", "vector").agg(F.min("vec_id").alias("set_id"), F.count("*").alias("copies")))
     n_sets = sets.count()
     share = SAMPLE / max(n_sets, 1)
-    sample = sets if share >= 1 else sets.where(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = sets if share >= 1 else sets.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 62)) < int(share * (1 << 62)))
     rows = [np.frombuffer(row[0], np.float64) for row in sample.select("vector").collect()]
     width = min(map(len, rows), default=1)
     index = fit_index(np.stack([row[:width] for row in rows]), n_sets) if rows else Index(np.zeros((1, 1)), [], [])

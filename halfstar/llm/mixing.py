@@ -91,11 +91,13 @@ def mix_sources(
     (bytes of the source ahead of the row) and ``balanced``: whether all sources still had
     blocks at that slot, up to where the weights hold. Later slots keep the weights of the
     sources that are left. No row is dropped or repeated. A null source is one of its own,
-    named ''; a null text has size 0. ``weights`` maps sources to target weights, in any unit;
+    named ''; a null text has size 0. ``weights`` maps sources to target weights above 0, in any unit;
     a source without one gets the least that is given, and without any the weight is the
     source's size to the power TEMPER. ``size`` replaces the bytes of ``text``, where that
     column is not there.
     """
+    if weights and not all(0 < w < float("inf") for w in weights.values()):
+        raise ValueError("every weight must be above 0 and finite; leave a source's documents out to give it none")
     size = F.coalesce(F.octet_length("text") if size is None else size, F.lit(0)).cast("long")
     rows = documents.select(
         F.struct(*(documents[c] for c in documents.columns)).alias("document"),

@@ -295,10 +295,12 @@ def mask_secrets(documents: DataFrame, model: SecretModel, mask: str = "[secret]
     @F.pandas_udf("string")
     def masked(texts):
         def clean(text):
-            for a, b, score in reversed(shared.value.find(text)):
-                if score >= 0.5:
-                    text = text[:a] + mask + text[b:]
-            return text
+            kept, at = [], 0
+            for a, b, score in shared.value.find(text):
+                if score >= 0.5 and b > at:
+                    kept += [text[at:a], mask] if a >= at else []
+                    at = b
+            return "".join([*kept, text[at:]])
 
         return texts.map(clean, na_action="ignore")
 

@@ -216,7 +216,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     )
     share = max_labelled / max(known.count(), 1)
     if share < 1:
-        known = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+        known = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 62)) < int(share * (1 << 62)))
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     sample = texts.join(F.broadcast(known), F.col("doc_id") == F.col("labelled_id")).select("text", "is_toxic")
 

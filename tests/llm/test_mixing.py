@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import mixing
@@ -74,3 +75,10 @@ def test_sources_within_bundles_keep_their_given_weights(spark, monkeypatch):
         off = np.cumsum(order == i) - weights[str(i)] / sum(weights.values()) * np.arange(1, len(order) + 1)
         # A block has 30 documents; one turn of ten may be under way.
         assert np.abs(off).max() < 30 + 10
+
+
+def test_a_weight_of_nothing_is_refused(spark):
+    df = spark.createDataFrame([(1, "a", "x")], "doc_id long, source string, text string")
+    for weight in (0, -1, float("nan"), float("inf")):
+        with pytest.raises(ValueError):
+            mixing.mix_sources(df, {"a": weight})

@@ -89,3 +89,9 @@ def test_short_and_odd_passwords_are_masked(spark):
     }
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     assert [r["text"] for r in secrets.mask_secrets(df, model).orderBy("doc_id").collect()] == [*texts.values()]
+
+
+def test_very_many_secrets_in_one_text(spark):
+    # A made-up key, repeated.
+    df = spark.createDataFrame([(1, ("AKIA" + "ABCDEFGH" * 2 + " ") * 100_000)], "doc_id long, text string")
+    assert secrets.mask_secrets(df, secrets.fit_secrets(df)).first()["text"] == "[secret] " * 100_000
