@@ -6,9 +6,10 @@ stages of the additive model with a fixed penalty, and the factors are learned f
 leave. Without the bias terms, factors alone fit this kind of sparse, heavy-tailed log worse
 than the mean does.
 
-Ratings lie in blocks by user. In a pass every block solves its users' factors for the movie
-factors at hand and adds up what each movie's equations need; the sums of all blocks meet by
-movie, so the ratings of one movie never meet in one task. Predictions are computed from the
+Ratings lie in blocks by user, movie factors in a table. In a pass every block gets the factors of
+the movies that its users rated, solves its users' factors for them and adds up what each movie's
+equations need; Spark adds up these sums by movie, so the ratings of one movie never meet in one
+task, and neither users nor movies pass through the driver. Predictions are computed from the
 factor tables with built-in array functions, so a written model can be scored without a fit.
 """
 
@@ -22,9 +23,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.user_blocks import SLICES, Keys, add_slices, in_slices, unpack, user_blocks
-
 BIAS_PENALTY = 5.0
+#: Ratings of a block, about; the ratings of one user stay together.
+BLOCK_ROWS = 100_000
+#: Sums of a movie that lie in one row; few enough columns to be added up by generated code.
+WIDTH = 80
+#: The ratings of some users: sorted user and movie ids, and each rating's place in them and value.
+BLOCKS = "block long, users binary, own binary, movies binary, movie binary, y binary"
 #: Users whose equations are set up at once.
 USERS_AT_ONCE = 4_096
 
@@ -67,11 +72,24 @@ class FactorModel:
         )
 
 
-def solve_users(row, q: np.ndarray, reg: float) -> tuple[np.ndarray, ...]:
-    """``users``, their factors for the movie factors ``q``, and the ratings as (own, movie, y)."""
-    users, own, numbers, y = unpack(row)
-    order = np.argsort(own, kind="stable")
-    own, movie, y = own[order], numbers[0][order], y[order]
+def rating_blocks(rows: DataFrame) -> DataFrame:
+    """Rows ``(block, user, movie, y)`` packed into one row of BLOCKS per block."""
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("user")
+        users, own = np.unique(rows["user"].to_numpy(np.int64), return_inverse=True)
+        movies, movie = np.unique(rows["movie"].to_numpy(np.int64), return_inverse=True)
+        packed = users, own.astype(np.int32), movies, movie.astype(np.int32), rows["y"].to_numpy(float)
+        return pd.DataFrame([[rows["block"].iloc[0], *(p.tobytes() for p in packed)]], columns=["block", "users", "own", "movies", "movie", "y"])
+
+    return rows.groupBy("block").applyInPandas(pack, BLOCKS)
+
+
+def solve_users(block, sent: pd.DataFrame, reg: float) -> tuple[np.ndarray, ...]:
+    """``users`` of a block and their factors for the movie factors ``sent``; ``own``, ``movies``, ``movie`` and ``y``."""
+    users, movies = np.frombuffer(block.users, np.int64), np.frombuffer(block.movies, np.int64)
+    own, movie, y = np.frombuffer(block.own, np.int32), np.frombuffer(block.movie, np.int32), np.frombuffer(block.y, float)
+    q = np.array(sent["q"].tolist())[np.argsort(sent["movie"].to_numpy())]
     rank = q.shape[1]
     p = np.zeros((len(users), rank))
     for start in range(0, len(users), USERS_AT_ONCE):
@@ -84,43 +102,49 @@ def solve_users(row, q: np.ndarray, reg: float) -> tuple[np.ndarray, ...]:
         squares = np.stack([np.add.reduceat(seen * seen[:, [k]], first) for k in range(rank)], 1)
         squares += (reg * count)[:, None, None] * np.eye(rank)
         p[start:stop] = np.linalg.solve(squares, sides[:, :, None])[:, :, 0]
-    return users, p, own, movie, y
+    return users, p, own, movies, movie, y
 
 
-def _movie_pass(blocks: DataFrame, q: np.ndarray, reg: float) -> np.ndarray:
-    """The movie factors that fit best, once the users' factors fit ``q``."""
-    n, rank = q.shape
-    shared = blocks.sparkSession.sparkContext.broadcast(q)
+def _movie_pass(blocks: DataFrame, sent: DataFrame, rank: int, reg: float) -> DataFrame:
+    """The movie factors ``(movie, q)`` that fit best, once the users' factors fit those ``sent`` to the blocks."""
     upper = np.triu_indices(rank)
-    width = len(upper[0]) + rank + 1  # squares, sides and the count of a movie
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((n, width))
+    n_squares = len(upper[0])
+    columns, parts = [f"s{i}" for i in range(WIDTH)], range(-(-(n_squares + rank + 1) // WIDTH))
+
+    def add_up(block: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+        _, p, own, movies, movie, y = solve_users(block.iloc[0], sent, reg)
+        n = len(movies)
+        # Ratings in the order of their movies, so that each movie's are added up in one stretch.
+        order = np.argsort(movie, kind="stable")
+        seen, first = np.ascontiguousarray(p[own[order]].T), np.searchsorted(movie[order], np.arange(n))
+        sums = [np.add.reduceat(seen[a] * seen[b], first) for a, b in zip(*upper)]
+        sums += [np.add.reduceat(factor * y[order], first) for factor in seen]
+        sums += [np.bincount(movie, minlength=n).astype(float), *[np.zeros(n)] * (len(parts) * WIDTH - len(sums) - 1)]
+        return pd.concat([pd.DataFrame({"movie": movies, "part": part} | dict(zip(columns, sums[part * WIDTH :]))) for part in parts])
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                _, p, own, movie, y = solve_users(row, shared.value, reg)
-                for i, (a, b) in enumerate(zip(*upper)):
-                    total[:, i] += np.bincount(movie, (p[:, a] * p[:, b])[own], n)
-                for k in range(rank):
-                    total[:, len(upper[0]) + k] += np.bincount(movie, p[own, k] * y, n)
-                total[:, -1] += np.bincount(movie, minlength=n)
-        yield in_slices(total.ravel(), 256 * width)
-
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        summed = add_slices(rows)
-        total = np.frombuffer(summed.sums.iloc[0], np.float64).reshape(-1, width)
-        squares = np.zeros((len(total), rank, rank))
-        squares[:, upper[0], upper[1]] = squares[:, upper[1], upper[0]] = total[:, : len(upper[0])]
-        squares += np.maximum(reg * total[:, -1], 1e-9)[:, None, None] * np.eye(rank)
-        solved = np.linalg.solve(squares, total[:, len(upper[0]) : -1, None])[:, :, 0]
-        return pd.DataFrame({"slice": summed["slice"] // width, "sums": [solved.tobytes()]})
-
-    new = np.zeros_like(q)
-    for row in blocks.mapInPandas(run, SLICES).groupBy("slice").applyInPandas(solve, SLICES).collect():
-        part = np.frombuffer(row["sums"], np.float64).reshape(-1, rank)
-        new[row["slice"] : row["slice"] + len(part)] = part
-    shared.destroy()
-    return new
+            total = np.array(batch["sums"].tolist())[:, : n_squares + rank + 1]
+            squares = np.zeros((len(total), rank, rank))
+            squares[:, upper[0], upper[1]] = squares[:, upper[1], upper[0]] = total[:, :n_squares]
+            squares += np.maximum(reg * total[:, -1], 1e-9)[:, None, None] * np.eye(rank)
+            solved = np.linalg.solve(squares, total[:, n_squares:-1, None])[:, :, 0]
+            yield pd.DataFrame({"movie": batch["movie"], "q": [*solved]})
+
+    kind = ", ".join(["movie long", "part int", *(f"{c} double" for c in columns)])
+    found = blocks.groupBy("block").cogroup(sent.groupBy("block")).applyInPandas(add_up, kind)
+    summed = found.groupBy("movie", "part").agg(*[F.sum(c).alias(c) for c in columns]).select("movie", "part", F.array(*columns).alias("sums"))
+    if len(parts) > 1:
+        ordered = F.sort_array(F.collect_list(F.struct("part", "sums")))
+        summed = summed.groupBy("movie").agg(F.flatten(F.transform(ordered, lambda part: part["sums"])).alias("sums"))
+    return summed.select("movie", "sums").mapInPandas(solve, "movie long, q array<double>")
+
+
+def first_factors(movie: Column, rank: int, seed: int) -> Column:
+    """``rank`` normal numbers with a deviation of 0.1, drawn from hashes of the movie's id."""
+    even = lambda k, part: (F.pmod(F.xxhash64(movie, F.lit(seed), k, F.lit(part)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+    normal = lambda k: 0.1 * F.sqrt(-2 * F.log(even(k, 1))) * F.cos(2 * np.pi * even(k, 2))
+    return F.transform(F.sequence(F.lit(1), F.lit(rank)), normal)
 
 
 def fit_factors(
@@ -136,9 +160,8 @@ def fit_factors(
 ) -> FactorModel:
     """Fits biases and factors on ``train``; ``reg`` counts once for each rating of a user or movie.
 
-    The movie factors, one row to a movie, pass through the driver; users and ratings don't.
+    Every pass is checkpointed, so a lost executor costs one pass at most.
     """
-    spark = train.sparkSession
     mu = train.agg(F.avg(label)).first()[0]
     residual = F.col(label) - F.lit(mu)
     shrunken = lambda total: F.sum(total) / (F.count("*") + F.lit(bias_penalty))
@@ -147,27 +170,22 @@ def fit_factors(
     user_bias = with_item.groupBy(user).agg(shrunken(F.col("left") - F.col("item_bias")).alias("user_bias")).checkpoint()
     left = with_item.join(user_bias, user).select(user, item, (F.col("left") - F.col("item_bias") - F.col("user_bias")).alias("left"))
 
-    keys = Keys(item_bias, [item])
-    blocks = user_blocks(left, keys, user, [item], "left").checkpoint()
-    q = np.random.default_rng(seed).normal(0, 0.1, (len(keys.values[0]), rank))
+    n_blocks = left.count() // BLOCK_ROWS + 1
+    dealt = left.select(F.pmod(F.xxhash64(user), F.lit(n_blocks)).alias("block"), F.col(user).alias("user"), F.col(item).alias("movie"), F.col("left").alias("y"))
+    blocks, needed = rating_blocks(dealt).checkpoint(), dealt.select("block", "movie").distinct().checkpoint()
+    q = item_bias.select(F.col(item).cast("long").alias("movie"), first_factors(F.col(item), rank, seed).alias("q"))
     for _ in range(passes):
-        q = _movie_pass(blocks, q, reg)
+        q = _movie_pass(blocks, needed.join(q, "movie"), rank, reg).checkpoint()
 
-    shared = spark.sparkContext.broadcast(q)
+    def of_users(block: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+        users, p, *_ = solve_users(block.iloc[0], sent, reg)
+        return pd.DataFrame({"id": users, "factors": [*p]})
 
-    def of_users(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                users, p, *_ = solve_users(row, shared.value, reg)
-                yield pd.DataFrame({"id": users, "factors": list(p)})
-
-    kind = "id bigint, factors array<double>"
-    users = blocks.mapInPandas(of_users, kind).join(user_bias.withColumnRenamed(user, "id"), "id")
-    movies = spark.createDataFrame([*zip(keys.values[0].astype("int64").tolist(), q.tolist())], kind)
-    movies = movies.join(item_bias.withColumnRenamed(item, "id"), "id")
-    return FactorModel(
-        mu, users.select("id", F.col("user_bias").alias("bias"), "factors"), movies.select("id", F.col("item_bias").alias("bias"), "factors")
-    )
+    sent = needed.join(q, "movie").groupBy("block")
+    users = blocks.groupBy("block").cogroup(sent).applyInPandas(of_users, "id long, factors array<double>")
+    users = users.join(user_bias.withColumnRenamed(user, "id"), "id").select("id", F.col("user_bias").alias("bias"), "factors")
+    movies = q.join(item_bias.withColumnRenamed(item, "movie"), "movie")
+    return FactorModel(mu, users, movies.select(F.col("movie").alias("id"), F.col("item_bias").alias("bias"), F.col("q").alias("factors")))
 
 
 def recommend_unrated(model: FactorModel, train: DataFrame, k: int = 10, user: str = "user_id", item: str = "movie_id") -> DataFrame:
