@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.jobs.context import study
-from halfstar.operators import cleaning, features, split
+from halfstar.operators import cleaning, duplicates, features, history, split
 from halfstar.plans.study import SPLIT_COLUMNS, TUNING_P, TUNING_SEED, VALIDATION_P, VALIDATION_SEED
 
 # Reference SQL building blocks (DuckDB), shared by the reports' SQL below.
@@ -288,3 +288,41 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     s.exploded()
     return s.features().select(*SPLIT_COLUMNS)
 
+
+MERGE_DUPLICATE_MOVIES_SQL = rf"""WITH {USABLE_RATINGS_CTE},
+plain AS (SELECT movie_id, trim(regexp_replace(lower(nfc_normalize(title)), '\s+', ' ', 'g')) AS t FROM movies),
+kept AS (SELECT movie_id, min(movie_id) OVER (PARTITION BY t) AS kept_id FROM plain WHERE regexp_matches(t, '\([0-9]{{4}}\)$'))
+SELECT u.user_id, coalesce(k.kept_id, u.movie_id) AS movie_id, u.rating, u.ts, u.movie_id AS original_movie_id
+FROM usable u LEFT JOIN kept k USING (movie_id)
+QUALIFY row_number() OVER (PARTITION BY u.user_id, coalesce(k.kept_id, u.movie_id) ORDER BY u.ts DESC, u.movie_id) = 1"""
+
+
+def merge_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of movies that are listed under several ids, brought together under the lowest.
+
+    Writes the catalogue without the replaced movies.
+    """
+    s = study(spark, data_dir)
+    replaced = s.store.table("replaced_movies", lambda: duplicates.replaced_movies(s.movies()))
+    s.store.table("merged_catalogue", lambda: duplicates.merged_catalogue(s.movies(), replaced))
+    return s.store.table("merged_ratings", lambda: duplicates.merged_ratings(s.usable(), replaced))
+
+
+RATING_HISTORY_FEATURES_SQL = f"""WITH {USABLE_RATINGS_CTE},
+{GENRE_PIECES_CTE},
+dealt AS (SELECT u.movie_id, u.ts, u.rating, p.genre FROM usable u LEFT JOIN pieces p ON u.movie_id = p.movie_id),
+running AS (
+  SELECT movie_id, ts, avg(rating) OVER (PARTITION BY genre ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM dealt
+),
+best AS (SELECT movie_id, ts, max(m) AS genre_mean FROM running GROUP BY ALL)
+SELECT user_id, u.movie_id, rating, u.ts, count(*) OVER own AS user_n, avg(rating) OVER own AS user_mean,
+       u.ts - max(u.ts) OVER own AS seconds_since_last, count(*) OVER seen AS movie_n, avg(rating) OVER seen AS movie_mean, genre_mean
+FROM usable u JOIN best b ON u.movie_id = b.movie_id AND u.ts = b.ts
+WINDOW own AS (PARTITION BY user_id ORDER BY u.ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       seen AS (PARTITION BY u.movie_id ORDER BY u.ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+
+def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable rating with what was known about its user, movie and genres just before it."""
+    s = study(spark, data_dir)
+    return s.store.table("rating_history", lambda: history.history_features(s.usable(), s.movies()))

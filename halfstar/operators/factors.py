@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BIAS_PENALTY = 5.0
@@ -32,6 +33,8 @@ WIDTH = 80
 BLOCKS = "block long, users binary, own binary, movies binary, movie binary, y binary"
 #: Users whose equations are set up at once.
 USERS_AT_ONCE = 4_096
+#: Movies whose factors are sent to every task together: some 50 MB at rank 10.
+MOVIES_AT_ONCE = 500_000
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -188,33 +191,131 @@ def fit_factors(
     return FactorModel(mu, users, movies.select(F.col("movie").alias("id"), F.col("item_bias").alias("bias"), F.col("q").alias("factors")))
 
 
-def recommend_unrated(model: FactorModel, train: DataFrame, k: int = 10, user: str = "user_id", item: str = "movie_id") -> DataFrame:
-    """The ``k`` best movies of each training user among those with training rows that the user has not rated.
+def best_products(
+    p: np.ndarray, q: np.ndarray, bias: np.ndarray, ids: np.ndarray, own: tuple[np.ndarray, np.ndarray], k: int, width: int = 1_024
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """For each row of ``p`` the ``k`` highest ``p . q + bias``, equal ones by ascending id, without its ``own``.
 
-    The movies' factors go to every task, as they grow with the catalogue only. There they are
-    scored for some users at a time by one matrix product, and only the best leave the task.
-    Returns ``(user_id, rank, movie_id, score)``; equal scores rank by movie id.
+    ``own`` holds pairs of a row of ``p`` and a place in ``q`` to leave out. Long factors come first,
+    ``width`` at a time. No product exceeds the lengths' product, so a row is done once its ``k``-th
+    best is above what the longest factors left could still give. Returns rows, ids and scores in
+    rank order, and the number of products worked out.
     """
-    movies = model.items.orderBy("id").toPandas()
-    shared = train.sparkSession.sparkContext.broadcast(
-        (movies.id.to_numpy(), movies.bias.to_numpy(float), np.array(movies.factors.tolist()))
-    )
+    length = np.linalg.norm(q, axis=1)
+    reach = np.linalg.norm(p, axis=1)
+    order = np.argsort(-(length * np.median(reach) + bias), kind="stable")
+    q, bias, ids, length = q[order], bias[order], ids[order], length[order]
+    longest, highest = (np.maximum.accumulate(v[::-1])[::-1] for v in (length, bias))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    own_row, own_place = own[0], place[own[1]]
+    by_place = np.argsort(own_place, kind="stable")
+    own_row, own_place = own_row[by_place], own_place[by_place]
+
+    best, who = np.full((len(p), k), -np.inf), np.zeros((len(p), k), np.int64)
+    n_products = 0
+    for start in range(0, len(q), width):
+        # The slack covers rounding in the products.
+        open_rows = np.flatnonzero(best[:, -1] <= reach * longest[start] + highest[start] + 1e-9)
+        if not len(open_rows):
+            break
+        stop = min(start + width, len(q))
+        score = p[open_rows] @ q[start:stop].T + bias[start:stop]
+        n_products += score.size
+        mine = slice(*np.searchsorted(own_place, [start, stop]))
+        at = np.searchsorted(open_rows, own_row[mine])
+        is_open = open_rows[np.minimum(at, len(open_rows) - 1)] == own_row[mine]
+        score[at[is_open], own_place[mine][is_open] - start] = -np.inf
+        score = np.hstack([best[open_rows], score])
+        named = np.hstack([who[open_rows], np.broadcast_to(ids[start:stop], (len(open_rows), stop - start))])
+        least = np.partition(score, -k, axis=1)[:, [-k]]
+        row, column = np.nonzero((score >= least) & (score > -np.inf))
+        ranked = np.lexsort((named[row, column], -score[row, column], row))
+        row, column = row[ranked], column[ranked]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        row, column, rank = row[rank < k], column[rank < k], rank[rank < k]
+        best[open_rows] = -np.inf
+        best[open_rows[row], rank], who[open_rows[row], rank] = score[row, column], named[row, column]
+    row, rank = np.nonzero(best > -np.inf)
+    return row, who[row, rank], best[row, rank], n_products
+
+
+def recommend_unrated(
+    model: FactorModel, train: DataFrame, k: int = 10, user: str = "user_id", item: str = "movie_id", movies_at_once: int = MOVIES_AT_ONCE
+) -> DataFrame:
+    """The ``k`` best movies of each user of the model among its movies that the user has not rated in ``train``.
+
+    Tasks get the factors of ``movies_at_once`` movies at most; a larger catalogue is dealt into
+    parts, and the best of each part are ranked together. Only the best leave a task. Returns
+    ``(user_id, rank, movie_id, score)``; equal scores rank by movie id.
+    """
+    sc = train.sparkSession.sparkContext
     rated = train.groupBy(F.col(user).alias("id")).agg(F.collect_set(item).alias("rated"))
-    mu = model.mu
+    n_parts = -(-model.items.count() // movies_at_once)
+    users = model.users.join(rated, "id")
+    if n_parts > 1:
+        users = users.checkpoint()
+    schema = f"{user} bigint, {item} bigint, score double"
+
+    def of_part(part: int) -> DataFrame:
+        movies = model.items.where(F.pmod(F.xxhash64("id"), F.lit(n_parts)) == part).orderBy("id").toPandas()
+        shared = sc.broadcast((movies.id.to_numpy(np.int64), movies.bias.to_numpy(float), np.array(movies.factors.tolist()).reshape(len(movies), -1)))
+        mu = model.mu
+
+        def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            ids, bias, q = shared.value
+            for batch in batches:
+                for start in range(0, len(batch) if len(ids) else 0, USERS_AT_ONCE // 8):
+                    some = batch.iloc[start : start + USERS_AT_ONCE // 8]
+                    row = np.repeat(np.arange(len(some)), some.rated.str.len())
+                    own = np.concatenate(some.rated.to_numpy()).astype(np.int64)
+                    at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
+                    here = ids[at] == own
+                    row, movie, score, _ = best_products(np.array(some.factors.tolist()), q, bias, ids, (row[here], at[here]), k)
+                    yield pd.DataFrame({user: some.id.to_numpy()[row], item: movie, "score": mu + some.bias.to_numpy(float)[row] + score})
+
+        return users.mapInPandas(best, schema)
+
+    if not n_parts:
+        return train.sparkSession.createDataFrame([], f"{user} bigint, rank int, {item} bigint, score double")
+    found = reduce(DataFrame.unionByName, map(of_part, range(n_parts)))
+    order = Window.partitionBy(user).orderBy(F.desc("score"), item)
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(user, "rank", item, "score")
+
+
+def fold_in(model: FactorModel, ratings: DataFrame, reg: float, bias_penalty: float = BIAS_PENALTY) -> FactorModel:
+    """The model with the users of ``ratings`` in place of its own; ``mu`` and the movies stay as they are.
+
+    Each user's bias and factors are those that fit the user's own ratings ``(user_id, movie_id,
+    rating)`` of the model's movies best, with the penalties of ``fit_factors``. Spark adds up the
+    equations, so a user may have any number of ratings. Users without such ratings are left out.
+    """
+    rank = model.items.select(F.size("factors")).first()
+    if rank is None:
+        return FactorModel(model.mu, model.items.limit(0), model.items)
+    rank = rank[0]
+    upper = np.triu_indices(rank)
+    q = [F.col("factors")[i] for i in range(rank)]
+    left = F.col("rating") - F.lit(model.mu) - F.col("bias")
+    rows = ratings.join(model.items, F.col("movie_id") == F.col("id")).select("user_id", left.alias("left"), *[c.alias(f"q{i}") for i, c in enumerate(q)])
+    total = lambda *columns: F.sum(reduce(lambda a, b: a * b, map(F.col, columns)))
+    sums = rows.groupBy("user_id").agg(
+        F.count("*").alias("n"), F.sum("left").alias("left"),
+        F.array(*[total(f"q{a}", f"q{b}") for a, b in zip(*upper)]).alias("squares"),
+        F.array(*[total(f"q{i}", "left") for i in range(rank)]).alias("sides"),
+        F.array(*[total(f"q{i}") for i in range(rank)]).alias("plain"),
+    )
 
-    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, bias, q = shared.value
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                some = batch.iloc[start : start + 256]
-                scores = mu + some.bias.to_numpy(float)[:, None] + bias + np.array(some.factors.tolist()) @ q.T
-                rows = []
-                for who, own, score in zip(some.id, some.rated, scores):
-                    score[np.searchsorted(ids, own)] = -np.inf
-                    least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
-                    close = np.flatnonzero((score >= least) & (score > -np.inf))
-                    close = close[np.argsort(-score[close], kind="stable")][:k]  # ids are in order
-                    rows += [(who, rank, ids[i], score[i]) for rank, i in enumerate(close, 1)]
-                yield pd.DataFrame(rows, columns=[user, "rank", item, "score"])
-
-    return model.users.join(rated, "id").mapInPandas(best, f"{user} bigint, rank int, {item} bigint, score double")
+            if not len(batch):
+                continue
+            n = batch["n"].to_numpy(float)
+            bias = batch["left"].to_numpy(float) / (n + bias_penalty)
+            squares = np.zeros((len(batch), rank, rank))
+            squares[:, upper[0], upper[1]] = squares[:, upper[1], upper[0]] = np.array(batch["squares"].tolist())
+            squares += (reg * n)[:, None, None] * np.eye(rank)
+            sides = np.array(batch["sides"].tolist()) - bias[:, None] * np.array(batch["plain"].tolist())
+            yield pd.DataFrame({"id": batch["user_id"], "bias": bias, "factors": [*np.linalg.solve(squares, sides[:, :, None])[:, :, 0]]})
+
+    return FactorModel(model.mu, sums.mapInPandas(solve, "id long, bias double, factors array<double>"), model.items)

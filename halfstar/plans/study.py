@@ -157,8 +157,11 @@ class Study:
 
         return self.store.table("tuning_split", build)
 
-    def sweep(self) -> DataFrame:
-        """``(lam, rmse, n, n_scored)`` on the tuning test rows for each penalty 1 to 10."""
+    def sweep(self, unseen: str = "null") -> DataFrame:
+        """``(lam, rmse, n, n_scored)`` on the tuning test rows for each penalty 1 to 10.
+
+        With ``unseen="zero"`` a key value without rows to fit has effect 0 instead of no prediction.
+        """
 
         def build():
             t = self.tuning()
@@ -171,7 +174,7 @@ class Study:
             scored = m.with_effects(test, SWEEP_LAMBDAS)
             preds = scored.select(
                 "rating",
-                *[m.prediction(lam, len(effects.STAGES)).alias(f"p{i}") for i, lam in enumerate(SWEEP_LAMBDAS)],
+                *[m.prediction(lam, len(effects.STAGES), unseen).alias(f"p{i}") for i, lam in enumerate(SWEEP_LAMBDAS)],
             )
             res = evaluate.rmse_columns(preds, [f"p{i}" for i in range(len(SWEEP_LAMBDAS))])
             lam_of = F.element_at(
@@ -180,12 +183,12 @@ class Study:
             )
             return res.select(lam_of.alias("lam"), "rmse", "n", "n_scored")
 
-        return self.store.table("lambda_sweep", build)
+        return self.store.table("lambda_sweep" if unseen == "null" else f"lambda_sweep_{unseen}", build)
 
-    def best(self) -> DataFrame:
+    def best(self, unseen: str = "null") -> DataFrame:
         """``(lam, rmse)``: lowest non-null tuning RMSE, the smaller penalty on a tie."""
         return (
-            self.sweep()
+            self.sweep(unseen)
             .where(F.col("rmse").isNotNull())
             .orderBy(F.col("rmse"), F.col("lam"))
             .limit(1)

@@ -9,7 +9,8 @@ stopped job restarts where it left off and every line is processed exactly once.
 * Aggregating jobs (latest rating, movie statistics, daily counts, genre statistics) keep
   running state in the state store and emit updated rows each micro-batch. The updates go
   to a changelog written once per batch id, so a replayed batch never doubles; the current
-  result is, per key, the row of the latest batch.
+  result is, per key, the row of the latest batch. From time to time the changelog is merged
+  into one table, so reading it stays cheap.
 
 No watermark is set on the daily counts: a late line counts toward its own day however
 late it arrives, and there is one state row per calendar day.
@@ -24,10 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions import genre_pieces, utc_date
+from halfstar.operators.merge import newest_lines
 from halfstar.sources.lines import parse_rating_lines
 from halfstar.sources.stages import StageStore, list_dir
 from halfstar.sources.tables import LINES_SCHEMA
 
+#: Batches of a changelog after which its state is written as one table.
+MERGE_EVERY = 16
+
 
 def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Delivered lines as a stream from Parquet files of ``(file_name, line_no, line)``."""
@@ -74,14 +79,42 @@ def _append(df: DataFrame, out: StreamOutput, name: str, trigger: dict) -> Strea
     )
 
 
-def _changelog(df: DataFrame, out: StreamOutput, name: str, trigger: dict) -> StreamingQuery:
-    """Update-mode aggregation whose updates are written once per batch id."""
+def _batches(spark: SparkSession, root: str, kind: str) -> list[int]:
+    """Ids of the changelog's ``kind`` tables, ascending."""
+    return [int(name.partition("=")[2]) for name in list_dir(spark, root) if name.startswith(f"{kind}=")]
+
+
+def _changes(store: StageStore, upto: int | None = None) -> DataFrame | None:
+    """The newest merged state and the batches written after it, all up to batch ``upto``."""
+    within = lambda kind: [i for i in _batches(store.spark, store.root, kind) if upto is None or i <= upto]
+    merged = max((i for i in within("merged") if store.has(f"merged={i:012d}")), default=None)
+    names = [] if merged is None else [f"merged={merged:012d}"]
+    names += [f"batch={i:012d}" for i in within("batch") if merged is None or i > merged]
+    paths = [path for path in map(store.path, names) if path]
+    return store.spark.read.parquet(*paths) if paths else None
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the latest batch."""
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct("batch_id", *values), "batch_id").alias("v"))
+    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in (*values, "batch_id")])
+
+
+def _changelog(df: DataFrame, out: StreamOutput, name: str, keys: list[str], trigger: dict, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Update-mode aggregation whose updates are written once per batch id.
+
+    Every ``merge_every`` batches the state so far is written as one table, so that a reader opens
+    that table and fewer than ``merge_every`` batches, however long the stream has run.
+    """
     store = StageStore(df.sparkSession, out.path(name))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stage = f"batch_id={batch_id:012d}"
+        stage, merged = f"batch={batch_id:012d}", f"merged={batch_id:012d}"
         if not store.has(stage):
             store.write(stage, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if (batch_id + 1) % merge_every == 0 and not store.has(merged):
+            store.write(merged, _newest(_changes(store, batch_id), keys))
 
     return (
         df.writeStream.foreachBatch(write_batch)
@@ -94,14 +127,8 @@ def _changelog(df: DataFrame, out: StreamOutput, name: str, trigger: dict) -> St
 
 def read_changelog(spark: SparkSession, out: StreamOutput, name: str, keys: list[str], schema: str) -> DataFrame:
     """Current state of a changelog: per key, the row of the latest batch."""
-    store = StageStore(spark, out.path(name))
-    paths = [p for p in (store.path(b) for b in list_dir(spark, out.path(name)) if b.startswith("batch_id=")) if p]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(*paths)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    rows = _changes(StageStore(spark, out.path(name)))
+    return spark.createDataFrame([], schema) if rows is None else _newest(rows, keys).drop("batch_id")
 
 
 def start_rating_ingest(lines: DataFrame, out: StreamOutput, trigger: dict) -> list[StreamingQuery]:
@@ -114,10 +141,7 @@ def start_rating_ingest(lines: DataFrame, out: StreamOutput, trigger: dict) -> l
 
 def start_latest_ratings(lines: DataFrame, out: StreamOutput, trigger: dict) -> list[StreamingQuery]:
     """Newest good line per (user_id, movie_id); equal times go to the later arrival."""
-    latest = good_lines(lines).groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("ts", "file_name", "line_no", "rating")).alias("w")
-    ).select("user_id", "movie_id", "w.rating", "w.ts")
-    return [_changelog(latest, out, "latest_ratings", trigger)]
+    return [_changelog(newest_lines(good_lines(lines)), out, "latest_ratings", ["user_id", "movie_id"], trigger)]
 
 
 def start_movie_stats(lines: DataFrame, out: StreamOutput, trigger: dict) -> list[StreamingQuery]:
@@ -125,7 +149,7 @@ def start_movie_stats(lines: DataFrame, out: StreamOutput, trigger: dict) -> lis
     stats = good_lines(lines).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating"), F.max("ts").alias("last_ts")
     )
-    return [_changelog(stats, out, "movie_stats", trigger)]
+    return [_changelog(stats, out, "movie_stats", ["movie_id"], trigger)]
 
 
 def start_daily_counts(lines: DataFrame, out: StreamOutput, trigger: dict) -> list[StreamingQuery]:
@@ -133,7 +157,7 @@ def start_daily_counts(lines: DataFrame, out: StreamOutput, trigger: dict) -> li
     daily = good_lines(lines).groupBy(utc_date("ts").alias("rating_date")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating")
     )
-    return [_changelog(daily, out, "daily_counts", trigger)]
+    return [_changelog(daily, out, "daily_counts", ["rating_date"], trigger)]
 
 
 def start_genre_stats(
@@ -149,7 +173,7 @@ def start_genre_stats(
         "rating", F.explode_outer("pieces").alias("genre")
     )
     stats = rows.groupBy("genre").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating"))
-    return [_changelog(stats, out, "genre_stats", trigger)]
+    return [_changelog(stats, out, "genre_stats", ["genre"], trigger)]
 
 
 def start_rating_scoring(lines: DataFrame, score, out: StreamOutput, trigger: dict) -> list[StreamingQuery]:
