@@ -1,9 +1,11 @@
 """Near-duplicate embeddings by product quantisation, confirmed by exact cosines.
 
 A bounded sample gives the centres of coarse lists and, for what is left of a vector after its
-centre is taken away, small codebooks for groups of its components. Every vector is filed in
-the list of its nearest centre and looks into all lists that could hold a vector within the
-linking distance. There a table of distances to the codebook entries gives its distance to
+centre is taken away, small codebooks for groups of its components. Where one level of centres
+gives too few lists for the number of vectors, each list is divided by the centres of what is
+left, and so on; the lists keep their size however many vectors there are. Every vector is filed
+in the list of its nearest centres and looks into lists that could hold a vector within the
+linking distance; of two neighbours in different lists, the one nearer to the border looks. There a table of distances to the codebook entries gives its distance to
 each filed code; pairs that the code's own error cannot rule out get an exact cosine.
 """
 
@@ -26,12 +28,12 @@ from halfstar.llm.graph import components
 LINKED = 0.93
 #: Vectors that the index is fitted on, at most (about; by a hash of the vector).
 SAMPLE = 20_000
-#: Vectors in a list on average, and lists at most.
-LIST, MOST_LISTS = 2_000, 1_024
+#: Vectors in a list on average, and centres on one level at most.
+LIST, CENTRES = 2_000, 1_024
 #: Groups of components with a codebook each, and its entries.
 GROUPS, ENTRIES = 16, 64
-#: A neighbour lies in a random direction; lists are searched up to so many standard
-#: deviations of its step across the border between two centres.
+#: A neighbour lies in a random direction; its step across the border between two centres is
+#: taken to be so many standard deviations at most.
 STEPS = 3.5
 #: Vectors of one part of a list; two parts meet in a task.
 PART = 4_096
@@ -55,31 +57,56 @@ def centres_of(x: np.ndarray, n: int, seed: int, rounds: int = 12) -> np.ndarray
 
 @dataclass(frozen=True)
 class Index:
-    """Coarse centres, and for each group of components its columns and codebook."""
+    """Coarse centres by level, and for each group of components its columns and codebook.
 
-    centres: np.ndarray
+    The centres of a level divide what those of the levels before it leave of a vector. A list
+    is a choice of one centre on each level, numbered like the digits of a number.
+    """
+
+    levels: list[np.ndarray]
     columns: list[np.ndarray]
     books: list[np.ndarray]
 
-    def probes(self, x: np.ndarray, own: np.ndarray, distance: float) -> list[np.ndarray]:
-        """The lists, besides their own, where vectors within ``distance`` of each row may be filed."""
-        score = x @ self.centres.T - (self.centres**2).sum(1) / 2
-        apart = np.linalg.norm(self.centres[own][:, None] - self.centres, axis=2)
-        border = (score[np.arange(len(x)), own][:, None] - score) / np.maximum(apart, 1e-12)
-        near = border <= STEPS * distance / math.sqrt(x.shape[1])
-        near[np.arange(len(x)), own] = False
-        return [np.flatnonzero(row) for row in near]
+    def centre(self, lists: np.ndarray) -> np.ndarray:
+        """The sum of the centres that each list stands for."""
+        total = 0.0
+        for centres in reversed(self.levels):
+            lists, at = np.divmod(lists, len(centres))
+            total = total + centres[at]
+        return total
+
+    def file(self, x: np.ndarray, distance: float = 0.0) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The list of each row, and the others in which it looks for vectors within ``distance``.
+
+        Two neighbours on different sides of a border are together no further from it than
+        their step across, so one of them is within half of that, and looks. In a list that is
+        not its own it looks alone, and so up to the whole step.
+        """
+        step = STEPS * distance / math.sqrt(x.shape[1])
+        rows, lists, rest, home = np.arange(len(x)), np.zeros(len(x), np.int64), x, np.ones(len(x), bool)
+        for centres in self.levels:
+            square = (centres**2).sum(1)
+            score = rest @ centres.T - square / 2
+            best = score.argmax(1)
+            apart = np.sqrt(np.maximum(square[:, None] + square - 2 * centres @ centres.T, 1e-24))
+            border = (score[np.arange(len(rest)), best][:, None] - score) / apart[best]
+            near = border <= np.where(home, step / 2, step)[:, None] if distance else np.zeros(score.shape, bool)
+            near[np.arange(len(rest)), best] = True
+            at, to = np.nonzero(near)
+            rows, lists, rest, home = rows[at], lists[at] * len(centres) + to, rest[at] - centres[to], home[at] & (to == best[at])
+        ends = np.searchsorted(rows[~home], np.arange(1, len(x)))
+        return lists[home], np.split(lists[~home], ends)
 
     def encode(self, x: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the rows, and their distance to what the codes say."""
-        rest = x - self.centres[own]
+        rest = x - self.centre(own)
         codes = np.stack([nearest(rest[:, c], book) for c, book in zip(self.columns, self.books)], 1)
         error = sum(((rest[:, c] - book[codes[:, g]]) ** 2).sum(1) for g, (c, book) in enumerate(zip(self.columns, self.books)))
         return codes.astype(np.uint8), np.sqrt(error)
 
     def distances(self, x: np.ndarray, filed: int, codes: np.ndarray) -> np.ndarray:
         """From every row of ``x`` to every code of the list ``filed``, by table lookup."""
-        rest = x - self.centres[filed]
+        rest = x - self.centre(np.array([filed]))
         total = np.zeros((len(x), len(codes)))
         for g, (c, book) in enumerate(zip(self.columns, self.books)):
             table = ((rest[:, c][:, None] - book) ** 2).sum(2)
@@ -89,10 +116,15 @@ class Index:
 
 def fit_index(vectors: np.ndarray, n_vectors: int) -> Index:
     """An index for ``n_vectors`` vectors from a sample of them (rows of length 1)."""
-    centres = centres_of(vectors, max(1, min(MOST_LISTS, n_vectors // LIST, len(vectors) // 8)), seed=1)
-    rest = vectors - centres[nearest(vectors, centres)]
+    levels, rest, wanted = [], vectors, n_vectors // LIST
+    while wanted > 1 or not levels:
+        n = max(1, min(CENTRES, wanted, len(vectors) // 8))
+        levels.append(centres_of(rest, n, seed=1))
+        rest = rest - levels[-1][nearest(rest, levels[-1])]
+        # A sample too small for several centres cannot divide the lists further.
+        wanted = math.ceil(wanted / n) if n > 1 else 1
     columns = [c for c in np.array_split(np.arange(vectors.shape[1]), GROUPS) if len(c)]
-    return Index(centres, columns, [centres_of(rest[:, c], ENTRIES, seed=2) for c in columns])
+    return Index(levels, columns, [centres_of(rest[:, c], ENTRIES, seed=2) for c in columns])
 
 
 def unit(values: list | None) -> np.ndarray | None:
@@ -128,18 +160,17 @@ def file_vectors(sets: DataFrame, index: Index, distance: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
-        width = fitted.centres.shape[1]
+        width = fitted.levels[0].shape[1]
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 250):
+                part = batch.slice(start, 250)
                 x = np.stack([np.frombuffer(v, np.float64)[:width] for v in part.column(3).to_pylist()])
-                own = nearest(x, fitted.centres)
+                own, probes = fitted.file(x, distance)
                 codes, error = fitted.encode(x, own)
-                probes = [p.tolist() for p in fitted.probes(x, own, distance)]
-                made = pa.array(own, pa.int32()), pa.array(probes, pa.list_(pa.int32())), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error)
+                made = pa.array(own, pa.int64()), pa.array([p.tolist() for p in probes], pa.list_(pa.int64())), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error)
                 yield pa.RecordBatch.from_arrays([*part.columns, *made], names)
 
-    kinds = "label string, set_id long, copies long, vector binary, own int, probes array<int>, code binary, error double"
+    kinds = "label string, set_id long, copies long, vector binary, own long, probes array<long>, code binary, error double"
     filed = sets.select("label", "set_id", "copies", "vector").mapInArrow(run, kinds)
     return filed.withColumn("list", F.explode(F.concat(F.array("own"), "probes")))
 
@@ -217,7 +248,7 @@ def link_embeddings(embeddings: DataFrame, linked: float = LINKED) -> DataFrame:
     sample = sets if share >= 1 else sets.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 62)) < int(share * (1 << 62)))
     rows = [np.frombuffer(row[0], np.float64) for row in sample.select("vector").collect()]
     width = min(map(len, rows), default=1)
-    index = fit_index(np.stack([row[:width] for row in rows]), n_sets) if rows else Index(np.zeros((1, 1)), [], [])
+    index = fit_index(np.stack([row[:width] for row in rows]), n_sets) if rows else Index([np.zeros((1, 1))], [], [])
     parts = F.ceil(F.count("*") / PART).cast("int").alias("parts")
     filed = settled(file_vectors(sets, index, math.sqrt(2 - 2 * linked)))
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")

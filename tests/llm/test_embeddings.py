@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pytest
 
 from halfstar.llm import embeddings
 
 
-def test_links_are_those_of_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("centres", [1_024, 3])
+def test_links_are_those_of_all_pairs(spark, monkeypatch, centres):
     monkeypatch.setattr(embeddings, "LIST", 40)  # many lists
+    monkeypatch.setattr(embeddings, "CENTRES", centres)  # on one level or on several
     monkeypatch.setattr(embeddings, "PART", 60)  # several parts to a list
     random = np.random.default_rng(5)
     base = random.normal(size=(60, 32))
@@ -26,6 +31,23 @@ def test_links_are_those_of_all_pairs(spark, monkeypatch):
     assert all(found[r["component_id"]]["kept"] for r in found.values())
 
 
+def test_lists_keep_their_size_and_neighbours_find_each_other(monkeypatch):
+    random = np.random.default_rng(6)
+    groups = random.normal(size=(400, 32))
+    x = groups[random.integers(0, 400, 8_000)] + random.normal(size=(8_000, 32)) * 0.2
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    monkeypatch.setattr(embeddings, "LIST", 50)
+    monkeypatch.setattr(embeddings, "CENTRES", 16)
+    for n, levels in ((500, 1), (8_000, 2)):
+        index = embeddings.fit_index(x[:n], n)
+        own, others = index.file(x[:n], math.sqrt(2 - 2 * 0.93))
+        assert len(index.levels) == levels
+        assert np.bincount(own).max() < 20 * 50
+        a, b = np.nonzero(np.triu(x[:n] @ x[:n].T >= 0.93, 1))
+        found = [own[i] == own[j] or own[j] in others[i] or own[i] in others[j] for i, j in zip(a[:20_000], b[:20_000])]
+        assert np.mean(found) >= 0.99
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     good = [1.0, 2.0]
