@@ -1,12 +1,15 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on full shingle sets.
 
 1. Each document becomes a set of word shingles. Equal sets are one from here on.
-2. Bands of MinHash minima bring similar sets into common buckets, and buckets that share a
-   set join into one block, so every pair that the bands find lies within a block.
-3. In a block, two bits of each minimum, packed in machine words, estimate the similarity of
-   a set to many others at once by counting bits. What may reach the threshold is compared on
-   the full sets. Sets that are already known to hang together are not compared again.
-4. Large blocks are cut into parts, and each pair of parts is one task.
+2. Bands of MinHash minima bring similar sets into common buckets.
+3. Each set is first compared in one of its buckets only, which links most copies.
+4. Buckets that still hold sets of several components are compared as a whole, but only across
+   components. Buckets are never joined, so a chain of similar texts makes no large task.
+5. In a task, two bits of each minimum, packed in machine words, estimate the similarity of a
+   set to many others at once by counting bits. What may reach the threshold is compared on the
+   full sets. Sets that are already known to hang together are not compared again.
+6. Large buckets are cut into parts. Each part meets the sets outside the bucket's largest
+   component, so a large group of copies is not compared part by part with itself.
 
 Two documents are in one component exactly if a chain of confirmed links joins them.
 """
@@ -31,7 +34,7 @@ SHINGLE, SIMILAR = 5, 80
 BANDS, ROWS = 32, 6
 #: Estimated similarity (percent) from which sets are compared: five standard errors below 80.
 MARGIN = 20
-#: Shingles in one part of a block.
+#: Shingles in one part of a bucket.
 PART = 3_000_000
 
 _RANDOM = np.random.default_rng(20240607)
@@ -118,36 +121,63 @@ def estimate(own: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (agree - 0.25) / 0.75
 
 
-def spanning_links(sets: list[np.ndarray], bits: np.ndarray, similar: int) -> list[tuple[int, int]]:
-    """Links between sets, as many as it takes to hold together what all links would.
+def spanning_links(sets: list[np.ndarray], bits: np.ndarray, groups: np.ndarray, similar: int) -> list[tuple[int, int]]:
+    """Links between sets, as many as it takes to join the groups that all links would join.
 
-    From each set the search goes to every set not reached yet that is similar enough.
+    Every set outside the largest group is compared with the sets of all groups but its own.
     """
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)])
     known, flat = np.unique(np.concatenate(sets), return_inverse=True)
     present = np.zeros(len(known), bool)
-    rest, links = np.arange(len(sets)), []
-    while len(rest) > 1:
-        reached, rest = [rest[0]], rest[1:]
-        while reached and len(rest):
-            at = reached.pop()
-            own = flat[starts[at] : starts[at + 1]]
-            near = rest[estimate(bits[at], bits[rest]) * 100 >= similar - MARGIN]
-            # No link is possible where one set is much larger.
-            near = near[np.minimum(sizes[near], len(own)) * 100 >= similar * np.maximum(sizes[near], len(own))]
-            if not len(near):
-                continue
-            present[own] = True
-            common = np.array([np.count_nonzero(present[flat[starts[i] : starts[i + 1]]]) for i in near])
-            present[own] = False
-            linked = near[100 * common >= similar * (sizes[near] + len(own) - common)]
-            links += [(int(at), int(i)) for i in linked]
-            reached += linked.tolist()
-            rest = np.setdiff1d(rest, linked, assume_unique=True)
+    groups = np.unique(groups, return_inverse=True)[1]
+    links = []
+    for at in np.flatnonzero(groups != np.bincount(groups).argmax()):
+        rest = np.flatnonzero(groups != groups[at])
+        if not len(rest):
+            break
+        own = flat[starts[at] : starts[at + 1]]
+        near = rest[estimate(bits[at], bits[rest]) * 100 >= similar - MARGIN]
+        # No link is possible where one set is much larger.
+        near = near[np.minimum(sizes[near], len(own)) * 100 >= similar * np.maximum(sizes[near], len(own))]
+        if not len(near):
+            continue
+        present[own] = True
+        common = np.array([np.count_nonzero(present[flat[starts[i] : starts[i + 1]]]) for i in near])
+        present[own] = False
+        linked = near[100 * common >= similar * (sizes[near] + len(own) - common)]
+        found, first = np.unique(groups[linked], return_index=True)
+        links += [(int(at), int(i)) for i in linked[first]]
+        groups[np.isin(groups, found)] = groups[at]
     return links
 
 
+def open_buckets(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """Tasks (``band``, ``one``, ``two``) for sets of one bucket that ``links`` leave in several components.
+
+    Returns them with ``set_id`` and ``known`` (its component). Of buckets with the same sets, one is taken.
+    """
+    tagged = buckets.join(components(links), F.col("set_id") == F.col("node"), "left").select(
+        "band", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("known")
+    )
+    held = F.count("*").alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("held")
+    several = tagged.groupBy("band").agg(F.min("known").alias("low"), F.max("known").alias("high"), *held).where("low < high")
+    rows = settled(tagged.join(several.groupBy("n", "held").agg(F.min("band").alias("band")).select("band"), "band"))
+    sizes = (
+        rows.groupBy("band", "known").agg(F.sum("n_shingles").alias("size"))
+        .groupBy("band").agg(F.sum("size").alias("total"), F.max("size").alias("most"), F.max_by("known", F.struct("size", "known")).alias("main"))
+        .select("band", "main", F.ceil(F.col("total") / PART).alias("parts"), F.ceil((F.col("total") - F.col("most")) / PART).alias("loose"))
+    )
+    rows = rows.join(sizes, "band")
+    # Every set stays in its part; those outside the main component visit all parts.
+    staying = rows.withColumn("one", F.explode(F.sequence(F.lit(0).cast("long"), F.col("loose") - 1))).withColumn(
+        "two", F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    )
+    visiting = rows.where("parts > 1 and known != main").withColumn("one", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("loose")))
+    visiting = visiting.withColumn("two", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return staying.unionByName(visiting).select("band", "one", "two", "set_id", "known")
+
+
 def find_near_duplicates(documents: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``documents``.
 
@@ -159,43 +189,41 @@ def find_near_duplicates(documents: DataFrame, size: int = SHINGLE, similar: int
     signed = settled(sign(documents, size))
     usable = signed.where("doc_id is not null and n_shingles > 0")
     lowest = usable.groupBy("set_key").agg(F.min("doc_id").alias("set_id"))
-    bands = usable.select("set_key", F.explode("bands").alias("band")).distinct().join(lowest, "set_key").select("band", "set_id")
-    bands = settled(bands)
+    bands = usable.select("set_key", "n_shingles", F.explode("bands").alias("band")).distinct().join(lowest, "set_key")
+    bands = settled(bands.select("band", "set_id", "n_shingles"))
     hubs = bands.groupBy("band").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("band", "hub")
-    blocks = settled(components(bands.join(hubs, "band").where("set_id > hub").select("hub", "set_id")))
+    buckets = settled(bands.join(hubs, "band"))
 
-    members = (
-        usable.join(blocks, F.col("doc_id") == F.col("node"))
-        .groupBy("doc_id", "set_key")
-        .agg(F.first("component").alias("block"), F.first("bits").alias("bits"), F.first("n_shingles").alias("n_shingles"))
-    )
-    members = settled(members)
-    parts = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / PART).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    # A set meets every other part of its block in one task.
-    dealt = members.join(parts, "block").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     texts = documents.select(F.col("doc_id").cast("long").alias("text_id"), F.col("text").cast("string").alias("text"))
-    tasks = dealt.join(texts, F.col("doc_id") == F.col("text_id")).select(
-        "block", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "doc_id", "set_key", "bits", "text"
+    homes = buckets.groupBy("set_id").agg(F.min("hub").alias("home"))
+    members = (
+        usable.join(homes, F.col("doc_id") == F.col("set_id"))
+        .groupBy("set_id", "set_key")
+        .agg(F.first("home").alias("home"), F.first("bits").alias("bits"), F.first("n_shingles").alias("n_shingles"))
     )
+    members = settled(members.join(texts, F.col("set_id") == F.col("text_id")).drop("text_id"))
 
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
         hashes = WordHashes()
-        ids, sets, bits = [], [], []
+        ids, sets, bits, known = [], [], [], []
         seen = set()
-        for doc_id, key, packed, text in zip(rows.doc_id, rows.set_key, rows.bits, rows.text):
+        for set_id, key, packed, text, group in zip(rows.set_id, rows.set_key, rows.bits, rows.text, rows.known):
             shingles = shingle_set(text, size, hashes)
             # Rows may repeat, and a repeated id may stand for several texts.
-            if (doc_id, bytes(key)) not in seen and xxhash.xxh3_128_digest(shingles.tobytes()) == bytes(key):
-                seen.add((doc_id, bytes(key)))
-                ids.append(doc_id)
+            if (set_id, bytes(key)) not in seen and xxhash.xxh3_128_digest(shingles.tobytes()) == bytes(key):
+                seen.add((set_id, bytes(key)))
+                ids.append(set_id)
+                known.append(group)
                 sets.append(shingles)
                 bits.append(np.frombuffer(packed, np.uint64))
-        links = spanning_links(sets, np.stack(bits), similar) if len(ids) > 1 else []
+        links = spanning_links(sets, np.stack(bits), np.array(known), similar) if len(ids) > 1 else []
         return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"]).astype("int64")
 
-    links = tasks.groupBy("block", "one", "two").applyInPandas(confirm, "a long, b long")
-    joined = components(links)
+    parts = members.groupBy("home").agg(F.ceil(F.sum("n_shingles") / PART).alias("parts"))
+    first = members.join(parts, "home").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts"))).withColumn("known", F.col("set_id"))
+    links = settled(first.groupBy("home", "part").applyInPandas(confirm, "a long, b long"))
+    second = open_buckets(buckets, links).join(members, "set_id")
+    joined = components(links.union(second.groupBy("band", "one", "two").applyInPandas(confirm, "a long, b long")))
     found = lowest.join(joined, F.col("set_id") == F.col("node"), "left").select(
         F.col("set_key").alias("key"), F.coalesce("component", "set_id").alias("reached")
     )
