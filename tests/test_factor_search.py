@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from halfstar.jobs import models, recommend
@@ -86,3 +87,45 @@ def test_new_users_get_unrated_movies(spark, data_root, folder):
         movies = {r[1] for r in own}
         assert len(movies) == len(own) and movies <= known and not {(user, m) for m in movies} & rated
         assert all(a[2] >= b[2] for a, b in zip(own, own[1:]))
+
+
+def test_a_fit_in_blocks_is_the_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(factors, "BLOCK_NUMBERS", 400)
+    random = np.random.default_rng(3)
+    # Movie 0 is rated by all, most others by few, so both ways to send equations are taken.
+    rows = [(u, m, float(random.integers(1, 11)) / 2) for u in range(300) for m in {0, *(1 + random.geometric(0.04, 5)).tolist()}]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    start = {r["movie"]: r["q"] for r in train.select("movie_id").distinct().select("movie_id", factors.first_factors(train["movie_id"], 3, 1).alias("q")).toDF("movie", "q").collect()}
+    model = factors.fit_factors(train, 3, 4, 0.2, 1)
+
+    user, movie, y = (np.array(c) for c in zip(*rows))
+    y = y - y.mean()
+    bias = np.bincount(movie, y) / (np.bincount(movie) + factors.BIAS_PENALTY)
+    y = y - bias[movie]
+    y = y - (np.bincount(user, y) / (np.bincount(user) + factors.BIAS_PENALTY))[user]
+
+    def solved(own, seen):
+        equations = {i: (seen[own == i], y[own == i]) for i in np.unique(own)}
+        return {i: np.linalg.solve(q.T @ q + 0.2 * len(q) * np.eye(3), q.T @ left) for i, (q, left) in equations.items()}
+
+    q = start
+    for _ in range(4):
+        p = solved(user, np.array([q[m] for m in movie]))
+        q = solved(movie, np.array([p[u] for u in user]))
+    p = solved(user, np.array([q[m] for m in movie]))
+    for side, want in ((model.users, p), (model.items, q)):
+        found = {r["id"]: r["factors"] for r in side.collect()}
+        assert found.keys() == want.keys() and all(found[i] == pytest.approx(want[i], abs=1e-4) for i in want)
+
+
+def test_a_block_never_sends_more_than_its_ratings():
+    """Movies with one rating each cost a user's factors each, not the sums of a movie's equations."""
+    rank, n = 10, 200
+    packed = lambda values, kind: np.asarray(values, kind).tobytes()
+    block = pd.DataFrame([{
+        "block": 0, "users": packed(range(n), np.int64), "n_rated": packed([1] * n, np.int32), "movies": packed(range(n), np.int64),
+        "parts": packed([0] * n, np.int32), "movie": packed(range(n), np.int32), "y": packed([1] * n, np.float32),
+    }])
+    sent = pd.DataFrame({"part": [0], "q": [packed(np.ones((n, rank)), np.float32)]})
+    row = factors.block_equations(block, sent, rank, 0.1).iloc[0]
+    assert sum(len(row[c]) for c in ("movies", "n_ratings", "summed", "single")) <= n * (12 + 4 * (rank + 1))
