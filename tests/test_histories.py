@@ -81,3 +81,14 @@ def test_no_ratings_give_no_rows(spark):
     ratings, movies = spark.createDataFrame([], RATINGS), spark.createDataFrame([(1, "M (1999)", "A")], MOVIES)
     assert tastes.recommend_by_genre(ratings, movies).count() == 0
     assert duplicates.merged_ratings(ratings, duplicates.replaced_movies(movies)).count() == 0
+
+
+def test_few_genre_sets_leave_a_task(spark):
+    """Only sets that may be among the best are passed on, whether the sets are matched at once or in parts."""
+    genres = [f"G{i}" for i in range(12)]
+    sets = spark.createDataFrame([(i, list(c)) for i, c in enumerate(itertools.combinations(genres, 3))], "first_id long, genres array<string>")
+    likings = spark.createDataFrame([(u, g, 0.1 + (u * 7 + i * i) % 11) for u in range(20) for i, g in enumerate(genres)], "user_id long, genre string, liking double")
+    whole = tastes.best_sets(likings, sets, 4).collect()
+    assert len(whole) == 20 * 4
+    parts = {tuple(r)[:2] for r in tastes.best_sets(likings, sets, 4, sets_at_once=90).collect()}
+    assert {tuple(r)[:2] for r in whole} <= parts and len(parts) <= 20 * 4 * 3
