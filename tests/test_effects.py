@@ -27,3 +27,17 @@ def test_a_fit_does_not_depend_on_what_is_broadcast(spark):
             assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k], abs=1e-12) for k in want)
     # No table of all ratings with a residual for each penalty is written.
     assert not any(name.startswith("residuals_movie") for name in written)
+
+
+def test_ratings_are_sorted_by_user_before_they_get_residuals(spark):
+    rows = spark.range(2_000).selectExpr("id % 37 movie_id", "id % 301 user_id", "cast(id % 12 as int) rating_month", "(id % 10) / 2.0D rating")
+    plans = []
+
+    def keep(name, df):
+        if name.startswith("residuals"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.checkpoint()
+
+    effects.fit_effects(rows, [1.0, 2.0, 3.0], effects.STAGES[:3], keep, broadcast_bytes=4_000)
+    _, *below = plans[0].split("Sort [")
+    assert len(below) == 1 and "resid_" not in below[0]
