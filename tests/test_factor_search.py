@@ -129,3 +129,28 @@ def test_a_block_never_sends_more_than_its_ratings():
     sent = pd.DataFrame({"part": [0], "q": [packed(np.ones((n, rank)), np.float32)]})
     row = factors.block_equations(block, sent, rank, 0.1).iloc[0]
     assert sum(len(row[c]) for c in ("movies", "n_ratings", "summed", "single")) <= n * (12 + 4 * (rank + 1))
+
+
+def test_a_pass_leaves_the_ratings_where_they_are(spark):
+    """Once packed, blocks lie one to a task, and only factors and equations are shuffled to and from them."""
+    n = 12
+    names = factors.one_to_a_task(spark, n)
+    blocks = factors.checkpoint_in_place(spark.createDataFrame([(b, *[b""] * 7) for b in names], factors.BLOCKS).repartition(n, "block"))
+    assert blocks.rdd.glom().map(len).collect() == [1] * n
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    sent = spark.createDataFrame([], factors.SENT)
+    plan = factors._movie_pass(blocks, sent, 10, 0.1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+@pytest.mark.parametrize("n_rated", [1, 2, 5, 9])
+def test_few_ratings_give_the_factors_of_the_full_equations(n_rated):
+    random = np.random.default_rng(n_rated)
+    rank, n_users = 5, 7
+    q, y = random.normal(size=(40, rank)).astype(np.float32), random.normal(size=n_users * n_rated).astype(np.float32)
+    movie = random.integers(0, 40, n_users * n_rated).astype(np.int32)
+    block = pd.Series({"n_rated": np.full(n_users, n_rated, np.int32).tobytes(), "movie": movie.tobytes(), "y": y.tobytes()})
+    found = factors.solve_users(block, pd.DataFrame({"part": [0], "q": [q.tobytes()]}), rank, 0.1)
+    for user, own in enumerate(np.split(np.arange(len(movie)), n_users)):
+        seen = q[movie[own]].astype(float)
+        assert found[user] == pytest.approx(np.linalg.solve(seen.T @ seen + 0.1 * n_rated * np.eye(rank), seen.T @ y[own]), rel=1e-9)
