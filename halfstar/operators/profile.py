@@ -8,9 +8,11 @@ values collapse map-side before any shuffle. Windows only ever run over aggregat
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -139,27 +141,42 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFra
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair (a before b), pairwise-complete.
 
-    All pairs come from one aggregation. ``r`` is NULL for fewer than two rows or a constant
-    column; ``r1`` rounds it to one decimal, an exact half to even.
+    Each task adds up the products of all pairs at once, of values less their column's mean, and
+    Spark adds up the tasks' sums. ``r`` is NULL for fewer than two rows or a constant column;
+    ``r1`` rounds it to one decimal, an exact half to even.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [
-            F.count_if(both).alias(f"n{k}"),
-            # Spark's own correlation raises an error for a constant column.
-            F.try_divide(
-                F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")),
-                F.stddev_samp(F.when(both, F.col(a))) * F.stddev_samp(F.when(both, F.col(b))),
-            ).alias(f"r{k}"),
-        ]
-    totals = df.agg(*aggs)
-    stacked = ", ".join(f"'{a}', '{b}', n{k}, r{k}" for k, (a, b) in enumerate(pairs))
-    long = totals.select(F.expr(f"stack({len(pairs)}, {stacked}) as (col_a, col_b, n, r)"))
+    one, two = np.triu_indices(len(columns), 1)
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    means = np.array([m or 0.0 for m in values.agg(*map(F.avg, columns)).first()])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # In row a and column b: what column a adds up to where column b has a value too.
+        n, plain, squares, products = np.zeros((4, len(columns), len(columns)))
+        low, high = np.full_like(n, np.inf), np.full_like(n, -np.inf)
+        for batch in batches:
+            known = np.stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+            x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - means[:, None]
+            x = np.where(known, x, 0.0)
+            seen = known.astype(float)
+            n, plain, squares, products = n + seen @ seen.T, plain + x @ seen.T, squares + x**2 @ seen.T, products + x @ x.T
+            for b, own in enumerate(known & known[:, None]):
+                low[:, b] = np.minimum(low[:, b], x.min(1, initial=np.inf, where=own))
+                high[:, b] = np.maximum(high[:, b], x.max(1, initial=-np.inf, where=own))
+        sums = [n[one, two], products[one, two], *(m[i, j] for m in (plain, squares, low, high) for i, j in ((one, two), (two, one)))]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pairs))), *map(pa.array, sums)], ["pair", *names])
+
+    names = ["n", "ab", "a", "b", "aa", "bb", "low_a", "low_b", "high_a", "high_b"]
+    merged = [(F.min if name.startswith("low") else F.max if name.startswith("high") else F.sum)(name).alias(name) for name in names]
+    totals = values.mapInArrow(add_up, "pair long, " + ", ".join(f"{name} double" for name in names)).groupBy("pair").agg(*merged)
+    left = lambda products, a, b: F.col(products) - F.try_divide(F.col(a) * F.col(b), F.col("n"))
+    varies = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))
+    r = F.when(varies, F.try_divide(left("ab", "a", "b"), F.sqrt(left("aa", "a", "a")) * F.sqrt(left("bb", "b", "b"))))
+    named = df.sparkSession.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "pair long, col_a string, col_b string")
+    long = named.join(F.broadcast(totals.select("pair", "n", r.alias("r"))), "pair", "left").orderBy("pair")
     r = F.when((F.col("n") >= 2) & ~F.isnan("r"), F.col("r"))
     return long.select(
-        "col_a", "col_b", F.col("n").cast("bigint").alias("n"), r.alias("r"), F.bround(r, 1).alias("r1")
+        "col_a", "col_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), r.alias("r"), F.bround(r, 1).alias("r1")
     )
 
 
