@@ -40,3 +40,19 @@ def test_held_out_rows_are_warm_if_their_ids_occur_elsewhere(spark):
         (0, 1, False, True, True), (0, 1, True, False, True), (1, 1, False, True, True), (1, 2, True, True, True),
         (2, 1, True, False, True), (2, 1, True, False, True), (3, 2, False, True, True),
     ]
+
+
+def test_held_out_rows_are_read_without_ordering_all_rows_again(spark):
+    rows = spark.range(5_000).selectExpr("id % 500 as user_id", "id div 500 as movie_id", "0.5 + id % 7 / 2 as rating")
+    held = split.stratified_sample(rows, 0.2, 3).where("held_out")
+    assert "md5" not in held._jdf.queryExecution().optimizedPlan().toString()
+    assert held.count() == sum(split.quota(r["count"], 0.2) for r in rows.groupBy(split.stratum_column(split.stratum_breaks(rows))).count().collect())
+
+
+def test_a_boundary_far_from_its_expected_place_is_found(spark):
+    # Most rows share one pair of ids, and with it one place in the order, which is late.
+    keys = spark.range(200).select(F.col("id").alias("user_id"), F.lit(1).alias("movie_id"), seeded_order_key(7, F.col("id"), F.lit(1)).alias("key"))
+    last = keys.orderBy(F.desc("key")).first()
+    rows = spark.createDataFrame([(u, 1, 3.0) for u in [*range(200), *[last.user_id] * 3_000]], "user_id long, movie_id long, rating double")
+    found = split.stratified_sample(rows, 0.1, 7)
+    assert found.count() == 3_200 and found.where("held_out").count() == 3_200
